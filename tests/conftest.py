@@ -23,3 +23,8 @@ def data_root():
 @pytest.fixture(scope="session")
 def tables(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(data_root):
+    return os.path.join(data_root, "odd")
