@@ -20,7 +20,7 @@ def java_split(col: Column, sep: str) -> Column:
     Trailing empty tokens are dropped, a leading separator yields a leading empty token,
     an empty string yields one empty token, and a string of separators only yields none.
     """
-    stripped = F.regexp_replace(col, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{sep})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep, -1)))
@@ -33,9 +33,9 @@ def split_nonempty(col: Column, sep: str) -> Column:
 
 def java_trim(col: Column) -> Column:
     """Remove characters with code point 32 or below from both ends (Java ``trim``)."""
-    return F.regexp_replace(col, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(col, "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def ws_trim(col: Column) -> Column:
     """Remove the white-space class from both ends."""
-    return F.regexp_replace(col, f"^{WS_RUN}|{WS_RUN}$", "")
+    return F.regexp_replace(col, f"^{WS_RUN}|{WS_RUN}\\z", "")

@@ -57,7 +57,7 @@ def is_missing(df: DataFrame, col: str, trim: bool = False) -> Column:
     """Null, or (text columns only) empty -- comparing numbers with '' fails under ANSI."""
     c = F.col(col)
     if isinstance(df.schema[col].dataType, StringType):
-        v = F.regexp_replace(c, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", "") if trim else c
+        v = F.regexp_replace(c, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "") if trim else c
         return c.isNull() | (v == "")
     return c.isNull()
 

@@ -26,7 +26,7 @@ _KIND = "(?:federal" + WS_CLASS + "+tax|state" + WS_CLASS + "+tax|insurance" + W
 _NUM = "-?[0-9]+(?:\\.[0-9]*)?(?:[eE][+-]?[0-9]+)?"
 _UNIT = "(?:percent|dollars)"
 _DED = f"{_KIND}{_W}{_NUM}{_W}{_UNIT}"
-RULE_PATTERN = f"^{_W}biweekly{_W}\\{{{_W}(?:{_DED}(?:{_W},{_W}{_DED})*)?{_W}\\}}{_W}$"
+RULE_PATTERN = f"^{_W}biweekly{_W}\\{{{_W}(?:{_DED}(?:{_W},{_W}{_DED})*)?{_W}\\}}{_W}\\z"
 DEDUCTION_PATTERN = f"({_KIND}){_W}({_NUM}){_W}({_UNIT})"
 
 
@@ -154,12 +154,12 @@ def read_payroll_records(lines: DataFrame, line: str = "line") -> DataFrame:
     l = F.col(line)
     body = lines.filter(~l.rlike("^" + WS_CLASS + "*#"))
     fields = java_split(l, f"{WS_CLASS}*,{WS_CLASS}*")
-    num_re = "^" + WS_CLASS + "*[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)" + WS_CLASS + "*$"
+    num_re = "^" + WS_CLASS + "*[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)" + WS_CLASS + "*\\z"
     nums = [F.try_element_at(F.col("_tk_f"), F.lit(i)) for i in range(2, 7)]
     ok = (F.size("_tk_f") == 6)
     for n in nums:
         ok = ok & F.coalesce(n.rlike(num_re), F.lit(False))
-    trim = "^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+    trim = "^" + WS_CLASS + "+|" + WS_CLASS + "+\\z"
     parsed = [F.when(~F.col("is_error"), F.regexp_replace(n, trim, "").cast("double")) for n in nums]
     out = body.withColumn("_tk_f", fields).withColumn("is_error", ~ok)
     out = out.select(*[c for c in body.columns], "is_error",

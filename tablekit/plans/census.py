@@ -80,7 +80,7 @@ FROM t WHERE education IS NOT NULL AND label IN ('<=50K', '>50K') GROUP BY educa
 def census_income_by_education(spark: SparkSession, tables: str) -> DataFrame:
     """Share of '>50K' responses per education level, labels normalized ('>50K.' is '>50K')."""
     p = load(spark, tables, "census_people")
-    label = F.regexp_replace(ws_trim(F.col("label")), "\\.$", "")
+    label = F.regexp_replace(ws_trim(F.col("label")), "\\.\\z", "")
     t = p.select(ws_trim(F.col("education")).alias("education"), "education_num", label.alias("label"))
     t = t.filter(F.col("education").isNotNull() & F.col("label").isin("<=50K", ">50K"))
     return (t.groupBy("education").agg(F.min("education_num").alias("education_num"),
