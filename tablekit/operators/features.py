@@ -40,9 +40,31 @@ def exact_quantile_bins(df: DataFrame, col: str, n: int, name: str = "bucket") -
     total = vals.count()
     if total == 0:
         return df.withColumn(name, F.lit(None).cast("int"))
-    import math
-    ranks = sorted({max(1, math.ceil(i * total / n)) for i in range(1, n)})
+    ranks = sorted({max(1, (i * total + n - 1) // n) for i in range(1, n)})
     pos = with_index(vals, ["_v"], name="_pos")
     picked = pos.filter(F.col("_pos").isin([r - 1 for r in ranks])).select("_v").collect()
     splits = [r["_v"] for r in picked]
     return df.withColumn(name, bucket_by_splits(F.col(col), splits))
+
+
+def running_totals(df: DataFrame, order, cols, suffix: str = "_cum", num_partitions: int | None = None) -> DataFrame:
+    """Running sums of ``cols`` in ``order`` (inclusive), without a single-task window.
+
+    Rows are range partitioned on the order and numbered (``with_index``); each
+    partition's totals form a table with one row per partition, whose prefix sums are
+    added back. Ties in ``order`` must not occur (aggregate them first).
+    """
+    from pyspark.sql import Window
+    idx = with_index(df, order, name="_tk_pos", num_partitions=num_partitions)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = idx.withColumn("_tk_blk", F.spark_partition_id())
+    w = Window.partitionBy("_tk_blk").orderBy("_tk_pos").rowsBetween(Window.unboundedPreceding, 0)
+    local = block.select("*", *[F.sum(c).over(w).alias(c + "_tk_local") for c in cols])
+    totals = block.groupBy("_tk_blk").agg(*[F.sum(c).alias(c + "_tk_tot") for c in cols])
+    prior = Window.orderBy("_tk_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_tk_blk", *[F.coalesce(F.sum(c + "_tk_tot").over(prior), F.lit(0)).alias(c + "_tk_off")
+                                         for c in cols])
+    out = local.join(F.broadcast(offsets), "_tk_blk")
+    for c in cols:
+        out = out.withColumn(c + suffix, F.col(c + "_tk_local") + F.col(c + "_tk_off"))
+    return out.drop("_tk_blk", "_tk_pos", *[c + "_tk_local" for c in cols], *[c + "_tk_off" for c in cols])
