@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.keys import is_test
+
 from tablekit.operators.aggregates import fold, strict_sum
 from tablekit.operators.columns import calendar_flags
 from tablekit.operators.features import exact_quantile_bins
+from tablekit.operators.evaluate import regression_metrics
+from tablekit.operators.models import fit_forest_regressor, fit_gbt_regressor, fit_tree_regressor
 from tablekit.operators.reports import small_side
+from tablekit.session import fresh_dir, reliable_checkpoint
 from tablekit.sources.tables import load
 
 BIKE_FEATURES = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp",
@@ -122,3 +128,38 @@ def temperature_buckets(spark: SparkSession, tables: str) -> DataFrame:
     """Three equal-frequency temperature buckets with exact discrete split points."""
     d = distinct_hours(spark, tables).select("instant", "temp")
     return exact_quantile_bins(d, "temp", 3, name="bucket")
+
+
+def _bike_split(spark, tables):
+    data = reliable_checkpoint(complete_hours(spark, tables))
+    return data.filter(~is_test("instant", 70)), data.filter(is_test("instant", 70))
+
+
+def _regress(spark, tables, regressor, max_categories=None, name="bike"):
+    train, test = _bike_split(spark, tables)
+    stages = [VectorAssembler(inputCols=BIKE_FEATURES, outputCol="raw_features" if max_categories else "features")]
+    if max_categories:
+        stages.append(VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories,
+                                    handleInvalid="keep"))
+    model = Pipeline(stages=stages + [regressor]).fit(train)
+    pred = reliable_checkpoint(model.transform(test).select("instant", F.col("label").alias("cnt"), "prediction"))
+    m = regression_metrics(pred, "cnt", "prediction")
+    spark.createDataFrame([(m["n"], m["rmse"], m["r2"], m["mae"])], "n long, rmse double, r2 double, mae double") \
+        .write.parquet(fresh_dir(spark, f"{name}_metrics"))
+    return pred
+
+
+def bike_demand_regression(spark: SparkSession, tables: str) -> DataFrame:
+    """30-round boosted regression trees (features with at most 24 training values are
+    categorical); held-out predictions, with RMSE written beside."""
+    return _regress(spark, tables, fit_gbt_regressor(30, maxBins=32), 24, "bike_gbt")
+
+
+def bike_tree_regressor(spark: SparkSession, tables: str) -> DataFrame:
+    """One regression tree (depth 5, 32 bins); held-out predictions."""
+    return _regress(spark, tables, fit_tree_regressor(5, 32), None, "bike_tree")
+
+
+def bike_forest_regressor(spark: SparkSession, tables: str) -> DataFrame:
+    """A random forest of 20 regression trees of depth 5; held-out predictions."""
+    return _regress(spark, tables, fit_forest_regressor(20, 5), None, "bike_forest")

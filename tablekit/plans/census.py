@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.text import ws_trim
 from tablekit.operators.aggregates import value_counts
-from tablekit.operators.relational import where_in
+from tablekit.operators.relational import describe_schema, where_in
 from tablekit.operators.sequences import head, zip_rows
+from tablekit.sources.files import read_csv
 from tablekit.sources.tables import load
 
 # DuckDB spelling of the white-space class (space, tab, LF, VT, FF, CR).
@@ -185,3 +186,15 @@ def census_credit_zip(spark: SparkSession, tables: str) -> DataFrame:
     people = load(spark, tables, "census_people").select("person_id").distinct()
     accounts = load(spark, tables, "credit_accounts").select("account_id")
     return zip_rows(people, accounts, ["person_id"], ["account_id"]).select("position", "person_id", "account_id")
+
+
+CENSUS_CSV_NAMES = ["person_id", "age", "workclass", "fnlwgt", "education", "education-num", "marital-status",
+                    "occupation", "relationship", "race", "sex", "capital-gain", "capital-loss", "hours-per-week",
+                    "native-country", "label"]
+
+
+def census_csv_schema_from(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a headerless census CSV with inferred types, give the columns their names
+    (hyphens kept) and report the schema: position, name, data type, nullability."""
+    df = read_csv(spark, csv_path, header=False, names=CENSUS_CSV_NAMES)
+    return describe_schema(df)

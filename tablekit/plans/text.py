@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.ml.feature import RegexTokenizer, Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -263,3 +264,12 @@ def payroll_file_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Totals over all valid payroll records from unrounded values."""
     recs = payroll_lines(spark, tables).filter(~F.col("is_error"))
     return payroll_totals(recs).select(*PAYROLL_TOTALS_COLUMNS)
+
+
+def line_word_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Three-dimensional word vectors learned from the prose lines (every word kept);
+    each line is the mean of its words' vectors, zeros for a line without words."""
+    lines = distinct_lines(spark, tables).filter(F.col("path").startswith("corpus/"))
+    toks = lines.withColumn("tokens", split_nonempty(F.lower(F.col("line")), WS_RUN))
+    model = Word2Vec(vectorSize=3, minCount=0, inputCol="tokens", outputCol="_vec", seed=1).fit(toks)
+    return model.transform(toks).select("path", "line_no", vector_to_array("_vec").alias("vector"))
