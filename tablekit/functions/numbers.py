@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def _bits(x: Column) -> Column:
-    return F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), x)
+    return F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), x).cast("long")
 
 
 def scaled_half_up(x: Column, decimals: int = 2) -> Column:
@@ -26,9 +26,14 @@ def scaled_half_up(x: Column, decimals: int = 2) -> Column:
     exp = F.when(raw_exp == 0, F.lit(-1074)).otherwise(raw_exp - 1075)
     scaled = mant * F.lit(10 ** decimals)
     k = -exp
-    rounded = F.when(exp >= 0, F.shiftleft(scaled, exp.cast("int"))).when(
-        k >= 62, F.lit(0).cast("long")).otherwise(
-        F.shiftright(scaled + F.shiftleft(F.lit(1).cast("long"), (k - 1).cast("int")), k.cast("int")))
+    def shl(v, n):
+        return F.call_function("shiftleft", v, n.cast("int"))
+
+    def shr(v, n):
+        return F.call_function("shiftright", v, n.cast("int"))
+
+    rounded = F.when(exp >= 0, shl(scaled, exp)).when(k >= 62, F.lit(0).cast("long")).otherwise(
+        shr(scaled + shl(F.lit(1).cast("long"), k - 1), k))
     return rounded
 
 
@@ -36,11 +41,13 @@ def fixed_half_up(x: Column, decimals: int = 2, width: int = 0) -> Column:
     """Text of ``x`` with ``decimals`` fraction digits, right-justified in ``width``
     (wider values widen); null stays null."""
     v = scaled_half_up(x, decimals)
-    neg = (x < 0) & (v > 0)
+    neg = x < 0
     ip = F.floor(v / F.lit(10 ** decimals)).cast("long").cast("string")
     fp = F.lpad((v % F.lit(10 ** decimals)).cast("string"), decimals, "0")
     body = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), ip, F.lit("."), fp) if decimals else \
         F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), ip)
+    # Beyond 2**53 doubles hold integers, so the plain formatter is already exact there.
+    body = F.when(F.abs(x) >= F.lit(1e15), F.format_string(f"%.{decimals}f", x)).otherwise(body)
     if width:
         body = F.when(F.length(body) >= width, body).otherwise(F.lpad(body, width, " "))
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(body)
