@@ -29,6 +29,20 @@ def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def auto_block_size(df: DataFrame, order_col: str, minimum: int = 1024) -> int:
+    """Block width (in units of ``order_col``) giving about sqrt(N) rows per block.
+
+    Blocked scans run one window per block and one window over the per-block summary;
+    with sqrt(N) rows per block both stay near sqrt(N) rows (a million at 10**12 rows).
+    Computed from one aggregate (count, min, max), which parquet statistics make cheap.
+    """
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
+    if not n or lo is None:
+        return minimum
+    width = (hi - lo + 1) / max(1.0, n ** 0.5)
+    return max(minimum, int(width))
+
+
 def with_index(df: DataFrame, order: Sequence, keys: Sequence = (), name: str = "position",
                num_partitions: int | None = None) -> DataFrame:
     """Zero-based position of each row in ``order`` (within ``keys`` when given).
@@ -85,7 +99,7 @@ def first_n(df: DataFrame, keys: Sequence, order: Sequence, n: int = 1, rank_nam
 
 
 def last_before(df: DataFrame, keys: Sequence, order_col: str, value: Column, name: str,
-                block_size: int = 1 << 16) -> DataFrame:
+                block_size: int | None = None) -> DataFrame:
     """For each row, the last non-null ``value`` among rows of its key with a smaller order.
 
     An as-of lookup split into blocks of ``order_col`` (an integral column): a window
@@ -93,6 +107,7 @@ def last_before(df: DataFrame, keys: Sequence, order_col: str, value: Column, na
     summary. A hot key therefore spreads over as many tasks as it has blocks.
     """
     keys = _cols(keys)
+    block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     d = df.withColumn("_tk_v", value).withColumn("_tk_blk", blk)
     inner = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -107,10 +122,11 @@ def last_before(df: DataFrame, keys: Sequence, order_col: str, value: Column, na
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence, order_col: str, value: Column, name: str,
-                   block_size: int = 1 << 12) -> DataFrame:
+                   block_size: int | None = None) -> DataFrame:
     """Each row with ``value`` of its successor in ``order_col`` within ``keys``; the last row
     of a key gets null. Blocked like ``last_before`` so one large key stays parallel."""
     keys = _cols(keys)
+    block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     d = df.withColumn("_tk_v", value).withColumn("_tk_blk", blk)
     inner = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col)
@@ -123,12 +139,13 @@ def adjacent_pairs(df: DataFrame, keys: Sequence, order_col: str, value: Column,
             .drop("_tk_v", "_tk_blk", "_tk_in", "_tk_carry"))
 
 
-def later_min(df: DataFrame, order_col: str, value: str, name: str, block_size: int = 1 << 14) -> DataFrame:
+def later_min(df: DataFrame, order_col: str, value: str, name: str, block_size: int | None = None) -> DataFrame:
     """For each row, the minimum of ``value`` over all rows with a larger ``order_col``.
 
     A global suffix minimum computed per block of the order column, plus the minimum of
     all later blocks from a one-row-per-block summary.
     """
+    block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     d = df.withColumn("_tk_blk", blk)
     inner = Window.partitionBy("_tk_blk").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
