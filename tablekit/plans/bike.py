@@ -23,9 +23,11 @@ BIKE_FEATURES = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday
                  "hum", "windspeed"]
 
 
-def distinct_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """bike_hours with repeated instants (identical copies) counted once."""
-    return load(spark, tables, "bike_hours").dropDuplicates(["instant"])
+def distinct_hours(spark: SparkSession, tables: str, cols=None) -> DataFrame:
+    """bike_hours with repeated instants (identical copies) counted once, keeping
+    ``cols`` (which must include instant; all columns by default)."""
+    t = load(spark, tables, "bike_hours")
+    return (t.select(*cols) if cols else t).distinct()
 
 
 def complete_hours(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +50,7 @@ def bike_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     The 24 hour means are a table of bounded size and are broadcast; the overall mean is
     one number taken from a first aggregate.
     """
-    d = distinct_hours(spark, tables).select("hr", F.col("cnt").cast("double").alias("cnt"))
+    d = distinct_hours(spark, tables, ("instant", "hr", "cnt")).select("hr", F.col("cnt").cast("double").alias("cnt"))
     means = d.groupBy("hr").agg(F.avg("cnt").alias("pred"))
     overall = d.agg(F.avg("cnt")).first()[0]
     j = d.join(small_side(means), "hr")
@@ -97,7 +99,8 @@ FROM (SELECT DISTINCT ON (instant) * FROM bike_hours) GROUP BY station_id
 
 def station_rider_totals(spark: SparkSession, tables: str) -> DataFrame:
     """(casual, registered) summed element-wise per station from the seed (0, 0)."""
-    d = distinct_hours(spark, tables).withColumn("casual", F.col("casual").cast("long")) \
+    d = distinct_hours(spark, tables, ("instant", "station_id", "casual", "registered")) \
+        .withColumn("casual", F.col("casual").cast("long")) \
         .withColumn("registered", F.col("registered").cast("long"))
     sums = fold(d, ["station_id"], ["casual", "registered"], "sum", seed=(0, 0), names=["casual_total", "registered_total"],
                 extra=[F.count(F.lit(1)).alias("hours")])
@@ -113,7 +116,7 @@ FROM (SELECT DISTINCT ON (instant) * FROM bike_hours) GROUP BY station_id
 
 def station_strict_humidity(spark: SparkSession, tables: str) -> DataFrame:
     """Humidity summed per station, null when any reading is missing."""
-    return strict_sum(distinct_hours(spark, tables), ["station_id"], "hum", "hum_total")
+    return strict_sum(distinct_hours(spark, tables, ("instant", "station_id", "hum")), ["station_id"], "hum", "hum_total")
 
 
 TEMPERATURE_BUCKETS_SQL = """
@@ -126,7 +129,7 @@ SELECT instant, temp, CASE WHEN temp IS NULL THEN NULL ELSE CAST((SELECT count(*
 
 def temperature_buckets(spark: SparkSession, tables: str) -> DataFrame:
     """Three equal-frequency temperature buckets with exact discrete split points."""
-    d = distinct_hours(spark, tables).select("instant", "temp")
+    d = distinct_hours(spark, tables, ("instant", "temp"))
     return exact_quantile_bins(d, "temp", 3, name="bucket")
 
 

@@ -29,7 +29,7 @@ def census_first_rows(spark: SparkSession, tables: str) -> DataFrame:
     people = load(spark, tables, "census_people").select(
         "person_id", "age", ws_trim(F.col("education")).alias("education"),
         ws_trim(F.col("marital_status")).alias("marital_status"), ws_trim(F.col("label")).alias("label"))
-    top = head(people.dropDuplicates(["person_id"]), 20, ["person_id"])
+    top = head(people.distinct(), 20, ["person_id"])
     return top.select(F.row_number().over(Window.orderBy("person_id")).cast("int").alias("rank"), *top.columns)
 
 
@@ -170,7 +170,7 @@ GOVERNMENT_CLASSES = ("Federal-gov", "Local-gov", "State-gov")
 def government_workers(spark: SparkSession, tables: str) -> DataFrame:
     """Responses whose trimmed work class is a government class (copies once)."""
     p = load(spark, tables, "census_people").select("person_id", ws_trim(F.col("workclass")).alias("workclass"))
-    return where_in(p, "workclass", GOVERNMENT_CLASSES).dropDuplicates(["person_id"])
+    return where_in(p, "workclass", GOVERNMENT_CLASSES).distinct()
 
 
 CENSUS_CREDIT_ZIP_SQL = """

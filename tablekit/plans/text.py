@@ -18,9 +18,10 @@ from tablekit.session import fresh_dir, reliable_checkpoint
 from tablekit.sources.tables import load
 
 
-def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """text_lines with repeated (path, line_no) rows -- identical copies -- counted once."""
-    return load(spark, tables, "text_lines").dropDuplicates(["path", "line_no"])
+def distinct_lines(spark: SparkSession, tables: str, cols=("path", "line_no", "line")) -> DataFrame:
+    """text_lines with repeated (path, line_no) rows -- identical copies -- counted once,
+    keeping only ``cols`` (which must include path and line_no)."""
+    return load(spark, tables, "text_lines").select(*cols).distinct()
 
 
 DEDUP_SQL = "(SELECT DISTINCT path, line_no, line FROM text_lines)"
@@ -197,7 +198,7 @@ SELECT path, line_no, row_number() OVER (ORDER BY path COLLATE "binary", line_no
 
 def line_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Zero-based global position of every distinct line in (path, line_no) order."""
-    lines = distinct_lines(spark, tables).select("path", "line_no")
+    lines = distinct_lines(spark, tables, ("path", "line_no"))
     return with_index(lines, ["path", "line_no"], name="position")
 
 
