@@ -107,12 +107,13 @@ def grid(estimator, regs: Sequence[float], intercepts: Sequence[bool], mixes: Se
             .addGrid(estimator.fitIntercept, list(intercepts)).addGrid(estimator.elasticNetParam, list(mixes)).build())
 
 
-def cross_validate(train: DataFrame, pipeline: Pipeline, param_grid, folds: int = 3, key: str | None = None,
-                   label: str = "label", parallelism: int = 4):
+def cross_validate(train: DataFrame, pipeline, param_grid, folds: int = 3, key: str | None = None,
+                   label: str = "label", parallelism: int = 1):
     """K-fold cross-validation by accuracy; the best point is refit on all rows.
 
     With ``key`` the folds come from the key's hash, so they do not depend on
-    partitioning. Returns the CrossValidatorModel.
+    partitioning. Feature preparation that does not depend on the label should be fitted
+    once beforehand, so each fold only refits the model. Returns the CrossValidatorModel.
     """
     ev = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=param_grid, evaluator=ev, numFolds=folds,
@@ -123,7 +124,7 @@ def cross_validate(train: DataFrame, pipeline: Pipeline, param_grid, folds: int
     return cv.fit(train)
 
 
-def holdout_tune(fit_rows: DataFrame, validate_rows: DataFrame, all_train: DataFrame, pipeline: Pipeline,
+def holdout_tune(fit_rows: DataFrame, validate_rows: DataFrame, all_train: DataFrame, pipeline,
                  param_grid, label: str = "label"):
     """Tune on one fixed train/validation split, then refit the best point on all
     training rows. Returns (model, best param map, validation accuracy)."""

@@ -110,16 +110,17 @@ def credit_default_tuning(spark: SparkSession, tables: str) -> DataFrame:
     hash of the account id), refit on all training rows and applied to held-out
     accounts. The chosen point and its mean fold accuracy are written beside."""
     train, test = _split(reliable_checkpoint(complete_accounts(spark, tables)))
+    prep = Pipeline(stages=[_assembler(), _indexer(4)]).fit(train)
+    features = reliable_checkpoint(prep.transform(train))
     lr = fit_logistic()
-    pipe = Pipeline(stages=[_assembler(), _indexer(4), lr])
-    cvm = cross_validate(train, pipe, grid(lr, *TUNING_GRID), folds=3, key="account_id")
+    cvm = cross_validate(features, lr, grid(lr, *TUNING_GRID), folds=3, key="account_id")
     best = max(range(len(cvm.avgMetrics)), key=lambda i: (cvm.avgMetrics[i], -i))
     point = {p.name: v for p, v in cvm.getEstimatorParamMaps()[best].items()}
     spark.createDataFrame([(point["regParam"], point["fitIntercept"], point["elasticNetParam"],
                             float(cvm.avgMetrics[best]))],
                           "reg_param double, fit_intercept boolean, elastic_net double, mean_fold_accuracy double") \
         .write.parquet(fresh_dir(spark, "credit_cv_choice"))
-    pred = cvm.bestModel.transform(test)
+    pred = cvm.bestModel.transform(prep.transform(test))
     return pred.select("account_id", F.col(LABEL).alias("label"), F.col("prediction").cast("int"))
 
 
@@ -130,15 +131,17 @@ def credit_holdout_tuning(spark: SparkSession, tables: str) -> DataFrame:
     data = reliable_checkpoint(complete_accounts(spark, tables))
     train, test = _split(data)
     b = split_bucket("account_id")
-    fit_rows, val_rows = train.filter(b < 53), train.filter(b >= 53)
+    prep = Pipeline(stages=[_assembler(), _indexer(4)]).fit(train)
+    features = reliable_checkpoint(prep.transform(train))
+    fit_rows, val_rows = features.filter(b < 53), features.filter(b >= 53)
     lr = fit_logistic()
-    pipe = Pipeline(stages=[_assembler(), _indexer(4), lr])
-    model, point, score = holdout_tune(fit_rows, val_rows, train, pipe, grid(lr, *TUNING_GRID))
+    model, point, score = holdout_tune(fit_rows, val_rows, features, lr, grid(lr, *TUNING_GRID))
     p = {k.name: v for k, v in point.items()}
     spark.createDataFrame([(p["regParam"], p["fitIntercept"], p["elasticNetParam"], float(score))],
                           "reg_param double, fit_intercept boolean, elastic_net double, validation_accuracy double") \
         .write.parquet(fresh_dir(spark, "credit_holdout_choice"))
-    return model.transform(test).select("account_id", F.col(LABEL).alias("label"), F.col("prediction").cast("int"))
+    return model.transform(prep.transform(test)).select("account_id", F.col(LABEL).alias("label"),
+                                                        F.col("prediction").cast("int"))
 
 
 def logistic_objective_history(spark: SparkSession, tables: str) -> DataFrame:
