@@ -11,8 +11,9 @@ from tablekit.operators.clean import errors_array
 from tablekit.operators.columns import (normalize_strings, object_fields, parse_object, reshape_maps, to_json_records,
                                         trim_ws, type_profile, typed_fields)
 from tablekit.operators.relational import project_records, record_test
-from tablekit.operators.reports import (extract_deductions, lookup_or_default, lookup_strict, payroll, rule_is_valid,
-                                        small_side, staged_payroll, weekly_payroll)
+from tablekit.operators.reports import (DEDUCTION_PATTERN, RULE_PATTERN, extract_deductions, lookup_or_default,
+                                        lookup_strict, payroll, rule_is_valid, small_side, staged_payroll,
+                                        weekly_payroll)
 from tablekit.session import fresh_dir, reliable_checkpoint
 from tablekit.sources.tables import load
 
@@ -353,3 +354,35 @@ def staged_net_pay(spark: SparkSession, tables: str) -> DataFrame:
     """Compounding stages in fixed order: retirement, insurance, tax, final deduction."""
     emp = _emp(spark, tables).filter(F.col("salary").isNotNull())
     return staged_payroll(emp, "salary", PAY_STAGES).select("emp_id", "gross", "net")
+
+
+# Reference SQL for the rule-based pay jobs: the same grammar written for RE2.
+_RULE_RE = RULE_PATTERN[1:-2]
+_DED_RE = DEDUCTION_PATTERN
+_DEDUCTIONS_CTE = f"""
+v AS (SELECT emp_id, salary, state, pay_rule FROM employees WHERE coalesce(regexp_full_match(pay_rule, '{_RULE_RE}'), false)),
+d AS (SELECT emp_id, salary, state, regexp_extract_all(pay_rule, '{_DED_RE}', 1) AS k,
+             regexp_extract_all(pay_rule, '{_DED_RE}', 2) AS n, regexp_extract_all(pay_rule, '{_DED_RE}', 3) AS u FROM v),
+rows AS (SELECT emp_id, CAST(i - 1 AS INTEGER) AS position,
+                regexp_replace(k[i], '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g') AS kind, u[i] AS unit, CAST(n[i] AS DOUBLE) AS amount
+         FROM d, LATERAL (SELECT unnest(generate_series(1, len(k))) AS i))
+"""
+
+PAY_RULE_DEDUCTIONS_SQL = f"WITH {_DEDUCTIONS_CTE} SELECT emp_id, position, kind, unit, amount FROM rows"
+
+_RULE_NET_CTE = f"""{_DEDUCTIONS_CTE},
+net AS (SELECT v.emp_id, v.state, v.salary / 26 AS gross,
+               coalesce(sum(amount) FILTER (WHERE unit = 'percent'), 0) AS percent_total,
+               coalesce(sum(amount) FILTER (WHERE unit = 'dollars'), 0) AS dollars_total
+        FROM v LEFT JOIN rows USING (emp_id) WHERE v.salary IS NOT NULL GROUP BY v.emp_id, v.state, v.salary)
+"""
+
+RULE_NET_PAY_SQL = f"""WITH {_RULE_NET_CTE}
+SELECT emp_id, gross, gross - gross * percent_total / 100 - dollars_total AS net, percent_total, dollars_total FROM net
+"""
+
+NET_BY_STATE_SQL = f"""WITH {_RULE_NET_CTE}
+SELECT state, coalesce(bool_or(state IN (SELECT state FROM state_tax_rates)), false) AS known, count(*) AS n_employees,
+       sum(gross) AS total_gross, sum(gross - gross * percent_total / 100 - dollars_total) AS total_net
+FROM net GROUP BY state
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import WS_RUN, split_nonempty
 from tablekit.operators.aggregates import ordered_concat
 from tablekit.operators.reports import format_report, payroll_totals, read_payroll_records
-from tablekit.operators.sequences import adjacent_pairs, with_index
+from tablekit.operators.sequences import adjacent_pairs, auto_block_size, with_index
 from tablekit.operators.text import (extract_properties, extract_records, line_counts, remove_blank_lines,
                                      word_count, write_lines)
 from tablekit.operators.relational import where_text
@@ -186,7 +186,8 @@ FROM {DEDUP_SQL} WINDOW w AS (PARTITION BY path ORDER BY line_no)
 def line_successor_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Every line with the next line of its file; the last line stays unpaired."""
     lines = distinct_lines(spark, tables)
-    out = adjacent_pairs(lines, ["path"], "line_no", F.struct("line_no", "line"), "_next")
+    block = auto_block_size(load(spark, tables, "text_lines").select("line_no"), "line_no")
+    out = adjacent_pairs(lines, ["path"], "line_no", F.struct("line_no", "line"), "_next", block)
     return out.select("path", "line_no", "line", F.col("_next.line_no").alias("next_line_no"),
                       F.col("_next.line").alias("next_line"))
 
@@ -274,3 +275,38 @@ def line_word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     toks = lines.withColumn("tokens", split_nonempty(F.lower(F.col("line")), WS_RUN))
     model = Word2Vec(vectorSize=3, minCount=0, inputCol="tokens", outputCol="_vec", seed=1).fit(toks)
     return model.transform(toks).select("path", "line_no", vector_to_array("_vec").alias("vector"))
+
+
+_PAY_WS = "[ \\t\\n\\x0B\\f\\r]"
+_PAY_NUM = f"{_PAY_WS}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){_PAY_WS}*"
+_PAYROLL_CTE = f"""
+l AS (SELECT DISTINCT path, line_no, line FROM text_lines WHERE starts_with(path, 'payroll/')),
+b AS (SELECT * FROM l WHERE NOT regexp_matches(line, '^{_PAY_WS}*#')),
+f AS (SELECT path, line_no, {_java_split_sql("line", f"{_PAY_WS}*,{_PAY_WS}*")} AS fs FROM b),
+e AS (SELECT *, NOT (len(fs) = 6 AND list_bool_and(list_transform(fs[2:6], lambda x: regexp_full_match(x, '{_PAY_NUM}'))))
+                AS is_error FROM f),
+r AS (SELECT path, line_no, is_error, CASE WHEN NOT is_error THEN fs[1] END AS name,
+             CASE WHEN NOT is_error THEN CAST(trim(fs[2], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) / 26 END AS gross,
+             CASE WHEN NOT is_error THEN list_transform(fs[3:6], lambda x: CAST(trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE)) END AS p
+      FROM e),
+n AS (SELECT *, gross - gross * (p[1] + p[2] + p[4]) / 100 - p[3] AS net FROM r)
+"""
+
+def _half_up_sql(x: str) -> str:
+    """DuckDB's printf rounds exact ties to even; nudge them away from zero. A double is
+    an exact tie at two decimals only when 8x is an odd integer."""
+    return f"CASE WHEN {x} * 8 = floor({x} * 8) AND abs({x} * 8) % 2 = 1 THEN {x} + sign({x}) * 0.0001 ELSE {x} END"
+
+
+PAYROLL_REPORT_SQL = f"""WITH {_PAYROLL_CTE}
+SELECT path, line_no, name, gross, net, gross - net AS deductions, is_error,
+       CASE WHEN NOT is_error THEN printf('%-10s %6.2f  %5.2f  %5.2f', name, {_half_up_sql("gross")}, {_half_up_sql("net")},
+                                          {_half_up_sql("(gross - net)")}) END AS report_line
+FROM n
+"""
+
+PAYROLL_TOTALS_SQL = f"""WITH {_PAYROLL_CTE}
+SELECT count(*) AS n_records, coalesce(sum(gross), 0) AS total_gross, coalesce(sum(net), 0) AS total_net,
+       coalesce(sum(gross), 0) - coalesce(sum(net), 0) AS total_deductions
+FROM n WHERE NOT is_error
+"""

@@ -12,6 +12,7 @@ CASES = [
     (bike.station_strict_humidity, bike.STRICT_HUMIDITY_SQL),
     (bike.temperature_buckets, bike.TEMPERATURE_BUCKETS_SQL),
     (documents.conversation_transcripts, documents.TRANSCRIPTS_SQL),
+    (documents.document_word_counts, documents.DOCUMENT_WORD_COUNTS_SQL),
 ]
 
 

@@ -16,6 +16,9 @@ CASES = [
     (E.state_rate_with_default, E.RATE_WITH_DEFAULT_SQL),
     (E.weekly_payroll_report, E.WEEKLY_PAYROLL_SQL),
     (E.staged_net_pay, E.STAGED_NET_SQL),
+    (E.pay_rule_deductions, E.PAY_RULE_DEDUCTIONS_SQL),
+    (E.rule_net_pay, E.RULE_NET_PAY_SQL),
+    (E.payroll_net_by_state, E.NET_BY_STATE_SQL),
 ]
 
 

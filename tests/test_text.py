@@ -18,6 +18,8 @@ CASES = [
     (T.line_positions, T.LINE_POSITIONS_SQL),
     (T.line_regex_tokens, T.LINE_REGEX_TOKENS_SQL),
     (T.settings_vocabulary_union, T.VOCABULARY_UNION_SQL),
+    (T.payroll_file_report, T.PAYROLL_REPORT_SQL),
+    (T.payroll_file_totals, T.PAYROLL_TOTALS_SQL),
 ]
 
 
