@@ -68,3 +68,83 @@ def running_totals(df: DataFrame, order, cols, suffix: str = "_cum", num_partiti
     for c in cols:
         out = out.withColumn(c + suffix, F.col(c + "_tk_local") + F.col(c + "_tk_off"))
     return out.drop("_tk_blk", "_tk_pos", *[c + "_tk_local" for c in cols], *[c + "_tk_off" for c in cols])
+
+
+# Thin, column-named entry points to the ML feature transformers used by the jobs.
+
+def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
+    """Lower-case and split at every white-space character (commas stay in tokens)."""
+    from pyspark.ml.feature import Tokenizer
+    return Tokenizer(inputCol=col, outputCol=out).transform(df)
+
+
+def regex_tokenize(df: DataFrame, col: str, pattern: str, out: str = "tokens") -> DataFrame:
+    """Lower-case and split at matches of ``pattern``, dropping empty tokens."""
+    from pyspark.ml.feature import RegexTokenizer
+    return RegexTokenizer(inputCol=col, outputCol=out, pattern=pattern, gaps=True, minTokenLength=1).transform(df)
+
+
+def hash_terms(df: DataFrame, col: str, n: int = 1000, out: str = "tf") -> DataFrame:
+    """Term counts hashed into ``n`` buckets (sparse vectors)."""
+    from pyspark.ml.feature import HashingTF
+    return HashingTF(inputCol=col, outputCol=out, numFeatures=n).transform(df)
+
+
+def embed_documents(df: DataFrame, col: str, size: int = 3, min_count: int = 0, out: str = "vector", seed: int = 1):
+    """Learn word vectors and represent each token list by the mean of its words."""
+    from pyspark.ml.feature import Word2Vec
+    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol=col, outputCol=out, seed=seed).fit(df)
+    return model.transform(df), model
+
+
+def pca(df: DataFrame, col: str, k: int, out: str = "pca"):
+    """Projection on the top ``k`` principal components (not centred)."""
+    from pyspark.ml.feature import PCA
+    model = PCA(k=k, inputCol=col, outputCol=out).fit(df)
+    return model.transform(df), model
+
+
+def index_strings(df: DataFrame, col: str, out: str | None = None):
+    """Category to index, most frequent first (ties by value)."""
+    from pyspark.ml.feature import StringIndexer
+    model = StringIndexer(inputCol=col, outputCol=out or f"{col}_index", stringOrderType="frequencyDesc",
+                          handleInvalid="keep").fit(df)
+    return model.transform(df), model
+
+
+def restore_labels(df: DataFrame, col: str, labels, out: str | None = None) -> DataFrame:
+    """Index back to category from a label list."""
+    from pyspark.ml.feature import IndexToString
+    return IndexToString(inputCol=col, outputCol=out or f"{col}_label", labels=list(labels)).transform(df)
+
+
+def index_vectors(df: DataFrame, col: str, max_categories: int, out: str = "features"):
+    """Re-code vector features with at most ``max_categories`` values; the model exposes
+    ``categoryMaps``."""
+    from pyspark.ml.feature import VectorIndexer
+    model = VectorIndexer(inputCol=col, outputCol=out, maxCategories=max_categories, handleInvalid="keep").fit(df)
+    return model.transform(df), model
+
+
+def normalize(df: DataFrame, col: str, p: float = 2.0, out: str = "normalized") -> DataFrame:
+    """Scale each vector to unit p-norm (zero vectors unchanged)."""
+    from pyspark.ml.feature import Normalizer
+    return Normalizer(inputCol=col, outputCol=out, p=p).transform(df)
+
+
+def assemble(df: DataFrame, cols, out: str = "features") -> DataFrame:
+    """Concatenate scalar and vector columns, in order, into one vector."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
+def one_hot(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Category index to an indicator vector that drops the last category."""
+    from pyspark.ml.feature import OneHotEncoder
+    plain = df.withColumn(col, F.col(col).alias(col, metadata={}))
+    return OneHotEncoder(inputCol=col, outputCol=out or f"{col}_vec", dropLast=True).fit(plain).transform(plain)
+
+
+def quantile_bins(df: DataFrame, col: str, n: int = 3, exact: bool = True, name: str = "bucket") -> DataFrame:
+    """Equal-frequency buckets: exact discrete split points, or a bounded-error sketch."""
+    return exact_quantile_bins(df, col, n, name) if exact else approx_quantile_bins(df, col, n, name=name)

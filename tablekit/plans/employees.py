@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.digits import ASCII_EQUIVALENTS, NON_ASCII_DIGITS, parse_int32
-from tablekit.operators.clean import errors_array
+from tablekit.operators.clean import clean_contacts, errors_array, validate_chain
 from tablekit.operators.columns import (normalize_strings, object_fields, parse_object, reshape_maps, to_json_records,
                                         trim_ws, type_profile, typed_fields)
 from tablekit.operators.relational import project_records, record_test
@@ -64,25 +64,6 @@ def employee_field_validation(spark: SparkSession, tables: str) -> DataFrame:
     return validate_employee_fields(_emp(spark, tables)).select("emp_id", "errors", "is_valid")
 
 
-def first_failure(df: DataFrame, steps) -> DataFrame:
-    """Run value steps in order; each result must be non-null and > 0 (or pass its own
-    test). Reports the first failing step and its value; later steps are not evaluated.
-
-    ``steps`` is a list of (name, value column, ok column or None).
-    """
-    failed_step, failed_value = None, None
-    for name, value, ok in steps:
-        good = F.coalesce(ok if ok is not None else value > 0, F.lit(False))
-        cond = ~good
-        if failed_step is None:
-            failed_step = F.when(cond, F.lit(name))
-            failed_value = F.when(cond, value)
-        else:
-            failed_step = failed_step.when(cond, F.lit(name))
-            failed_value = failed_value.when(cond, value)
-    return df.withColumn("failed_step", failed_step).withColumn("failed_value", failed_value.cast("double"))
-
-
 FIRST_FAILURE_SQL = """
 WITH t AS (SELECT e.emp_id, e.salary, e.salary / 26 AS gross, e.salary / 26 - 2 * e.weekly_insurance AS after_ins,
                   r.rate, r.state IS NOT NULL AS found
@@ -109,7 +90,7 @@ def employee_first_failure(spark: SparkSession, tables: str) -> DataFrame:
     gross = F.col("salary") / 26.0
     after_ins = gross - 2 * F.col("weekly_insurance")
     after_tax = after_ins * (F.lit(1.0) - F.col("rate"))
-    out = first_failure(j, [
+    out = validate_chain(j, [
         ("salary", F.col("salary"), None),
         ("gross", gross, None),
         ("after_insurance", after_ins, None),
@@ -128,24 +109,6 @@ def employee_json_export(spark: SparkSession, tables: str) -> DataFrame:
     return emp.select("emp_id", to_json_records(rec).alias("json"))
 
 
-def normalize_contacts(df: DataFrame, phone: str = "phone", zip_col: str = "zip", ext: str = "ext") -> DataFrame:
-    """Phone as '(AAA) EEE-NNNN' from its first ten digits; ZIP 1..99999 with an optional
-    extension 1..9999; errors listed in order."""
-    digits = F.regexp_replace(F.col(phone), "[^0-9]", "")
-    phone_ok = F.coalesce(F.length(digits) >= 10, F.lit(False))
-    phone_norm = F.when(phone_ok, F.format_string("(%s) %s-%s", F.substring(digits, 1, 3), F.substring(digits, 4, 3),
-                                                  F.substring(digits, 7, 4)))
-    zip_ok = F.coalesce(F.col(zip_col).between(1, 99999), F.lit(False))
-    ext_ok = F.col(ext).between(1, 9999)
-    ext_bad = F.col(ext).isNotNull() & ~F.coalesce(ext_ok, F.lit(False))
-    zip_code = F.when(zip_ok, F.when(F.coalesce(ext_ok, F.lit(False)),
-                                     F.concat(F.col(zip_col).cast("string"), F.lit("-"), F.col(ext).cast("string")))
-                      .otherwise(F.col(zip_col).cast("string")))
-    errors = errors_array([F.when(~phone_ok, F.lit("invalid phone")), F.when(~zip_ok, F.lit("invalid zip")),
-                           F.when(ext_bad, F.lit("invalid extension"))])
-    return df.withColumns({"phone_norm": phone_norm, "zip_code": zip_code, "errors": errors})
-
-
 CONTACTS_SQL = """
 WITH t AS (SELECT emp_id, regexp_replace(phone, '[^0-9]', '', 'g') AS d, zip, ext FROM employees)
 SELECT emp_id,
@@ -162,7 +125,7 @@ FROM t
 
 def contact_normalization(spark: SparkSession, tables: str) -> DataFrame:
     """Normalized phone and ZIP(+extension) per employee, with what is invalid."""
-    return normalize_contacts(_emp(spark, tables)).select("emp_id", "phone_norm", "zip_code", "errors")
+    return clean_contacts(_emp(spark, tables)).select("emp_id", "phone_norm", "zip_code", "errors")
 
 
 def name_normalization(spark: SparkSession, tables: str) -> DataFrame:
