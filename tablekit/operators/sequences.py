@@ -187,3 +187,20 @@ def sort_by(df: DataFrame, key: Column, ascending: bool = True) -> DataFrame:
 def head(df: DataFrame, n: int, order: Sequence) -> DataFrame:
     """The first ``n`` rows in order (a top-k: partial top-k per task, then one merge)."""
     return df.orderBy(*_cols(order)).limit(n)
+
+
+def head_distinct(df: DataFrame, n: int, order: Sequence) -> DataFrame:
+    """The first ``n`` distinct rows in order, where repeated rows are identical copies.
+
+    Instead of deduplicating the whole table (a full shuffle), a top-k of ``k`` rows is
+    taken and deduplicated; ``k`` doubles until it yields ``n`` distinct rows or the
+    table is exhausted. Each round moves at most ``k`` rows per task.
+    """
+    order = _cols(order)
+    k = n
+    while True:
+        top = df.orderBy(*order).limit(k)
+        got = top.distinct().count()
+        if got >= n or top.count() < k:
+            return head(top.distinct(), n, order)
+        k *= 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import ws_trim
 from tablekit.operators.aggregates import value_counts
 from tablekit.operators.relational import describe_schema, where_in
-from tablekit.operators.sequences import head, zip_rows
+from tablekit.operators.sequences import head_distinct, zip_rows
 from tablekit.sources.files import read_csv
 from tablekit.sources.tables import load
 
@@ -29,7 +29,7 @@ def census_first_rows(spark: SparkSession, tables: str) -> DataFrame:
     people = load(spark, tables, "census_people").select(
         "person_id", "age", ws_trim(F.col("education")).alias("education"),
         ws_trim(F.col("marital_status")).alias("marital_status"), ws_trim(F.col("label")).alias("label"))
-    top = head(people.distinct(), 20, ["person_id"])
+    top = head_distinct(people, 20, ["person_id"])
     return top.select(F.row_number().over(Window.orderBy("person_id")).cast("int").alias("rank"), *top.columns)
 
 
