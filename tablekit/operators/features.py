@@ -56,7 +56,6 @@ def running_totals(df: DataFrame, order, cols, suffix: str = "_cum", num_partiti
     """
     from pyspark.sql import Window
     idx = with_index(df, order, name="_tk_pos", num_partitions=num_partitions)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = idx.withColumn("_tk_blk", F.spark_partition_id())
     w = Window.partitionBy("_tk_blk").orderBy("_tk_pos").rowsBetween(Window.unboundedPreceding, 0)
     local = block.select("*", *[F.sum(c).over(w).alias(c + "_tk_local") for c in cols])

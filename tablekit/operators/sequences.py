@@ -25,8 +25,34 @@ def _cols(cols) -> list:
     return list(cols)
 
 
-def _default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+# Parquet input expands roughly this much once decoded into rows.
+DECODED_EXPANSION = 4
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (0 when it reads none, e.g. a checkpoint)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def default_partitions(df: DataFrame) -> int:
+    """Partitions for an explicit repartition: the configured shuffle partitions, or more
+    when the decoded input would exceed ~128 MB per partition."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = input_bytes(df) * DECODED_EXPANSION
+    except Exception:  # listing is best effort; fall back to the configured count
+        return base
+    return max(base, min(size // TARGET_PARTITION_BYTES + 1, 1 << 16))
 
 
 def auto_block_size(df: DataFrame, order_col: str, minimum: int = 1024) -> int:
@@ -57,7 +83,7 @@ def with_index(df: DataFrame, order: Sequence, keys: Sequence = (), name: str =
     if keys:
         w = Window.partitionBy(*_cols(keys)).orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-    n = num_partitions or _default_partitions(df)
+    n = num_partitions or default_partitions(df)
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_tk_mid", F.monotonically_increasing_id()))
