@@ -180,3 +180,19 @@ def model_param_listing(spark: SparkSession, tables: str) -> DataFrame:
             rows.append((i, type(st).__name__, p.name, p.doc, default, value, st.isSet(p)))
     return spark.createDataFrame(rows, "stage int, stage_type string, param string, doc string, default string, "
                                        "value string, is_set boolean")
+
+
+def _category_maps_sql():
+    parts = [f"SELECT '{c}' AS feature, {i} AS position, CAST({c} AS DOUBLE) AS value FROM ok" for i, c in
+             enumerate(CREDIT_FEATURES)]
+    present = " AND ".join(f"{c} IS NOT NULL" for c in CREDIT_FEATURES)
+    return f"""WITH ok AS (SELECT * FROM credit_accounts WHERE {present}),
+v AS (SELECT DISTINCT * FROM ({" UNION ALL ".join(parts)})),
+c AS (SELECT feature FROM v GROUP BY feature HAVING count(*) <= 8)
+SELECT feature, CAST(position AS INTEGER) AS position, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value <> 0, value) - 1 AS INTEGER) AS category_index
+FROM v WHERE feature IN (SELECT feature FROM c)
+"""
+
+
+CATEGORY_MAPS_SQL = _category_maps_sql()

@@ -349,3 +349,11 @@ SELECT state, coalesce(bool_or(state IN (SELECT state FROM state_tax_rates)), fa
        sum(gross) AS total_gross, sum(gross - gross * percent_total / 100 - dollars_total) AS total_net
 FROM net GROUP BY state
 """
+
+RECORD_RESHAPE_SQL = """
+WITH e AS (SELECT emp_id, unnest(map_entries(extra)) AS kv FROM employees)
+SELECT emp_id, kv.key AS key,
+       upper(trim(kv.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS value
+FROM e WHERE kv.key <> 'source' AND kv.value IS DISTINCT FROM ''
+UNION ALL SELECT emp_id, 'source', 'HR' FROM employees
+"""

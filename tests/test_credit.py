@@ -12,6 +12,12 @@ def test_roc_and_auc_match_sql(spark, which, request):
     assert_same(C.credit_score_auc(spark, t), t, C.SCORE_AUC_SQL)
 
 
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_category_maps_match_sql(spark, which, request):
+    t = request.getfixturevalue(which)
+    assert_same(C.credit_category_maps(spark, t), t, C.CATEGORY_MAPS_SQL)
+
+
 def test_category_maps_match_distinct_values(spark, tables):
     got = C.credit_category_maps(spark, tables).collect()
     data = C.complete_accounts(spark, tables)

@@ -19,6 +19,7 @@ CASES = [
     (E.pay_rule_deductions, E.PAY_RULE_DEDUCTIONS_SQL),
     (E.rule_net_pay, E.RULE_NET_PAY_SQL),
     (E.payroll_net_by_state, E.NET_BY_STATE_SQL),
+    (E.record_map_reshape, E.RECORD_RESHAPE_SQL),
 ]
 
 
