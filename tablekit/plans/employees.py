@@ -357,3 +357,48 @@ SELECT emp_id, kv.key AS key,
 FROM e WHERE kv.key <> 'source' AND kv.value IS DISTINCT FROM ''
 UNION ALL SELECT emp_id, 'source', 'HR' FROM employees
 """
+
+_JSON_DOCS_CTE = """
+p AS (SELECT emp_id, profile_json AS j,
+             CASE WHEN coalesce(json_valid(profile_json), false) THEN json_type(profile_json) = 'OBJECT' ELSE false END AS ok FROM employees),
+kv AS (SELECT emp_id, j, unnest(json_keys(j)) AS field FROM (SELECT emp_id, CASE WHEN ok THEN j END AS j FROM p)
+       WHERE j IS NOT NULL),
+kinds AS (SELECT emp_id, field, json_type(j, '$."' || field || '"') AS t FROM kv)
+"""
+
+PROFILE_TYPED_SQL = """
+WITH p AS (SELECT emp_id, profile_json AS j,
+                  CASE WHEN coalesce(json_valid(profile_json), false) THEN json_type(profile_json) = 'OBJECT' ELSE false END AS ok FROM employees),
+f AS (SELECT emp_id, ok, CASE WHEN ok THEN j END AS j FROM p),
+g AS (SELECT *, json_type(j, '$.level') AS tl, json_type(j, '$.rating') AS tr, json_type(j, '$.desk') AS td FROM f),
+v AS (SELECT *,
+        CASE WHEN tl IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.level') AS INTEGER) END AS level,
+        CASE WHEN tr IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(j, '$.rating') AS DOUBLE) END AS rating,
+        CASE WHEN td = 'VARCHAR' THEN json_extract_string(j, '$.desk') END AS desk FROM g)
+SELECT emp_id, CASE WHEN ok THEN level END AS level, CASE WHEN ok THEN rating END AS rating,
+       CASE WHEN ok THEN desk END AS desk,
+       CASE WHEN NOT ok THEN ['malformed'] ELSE list_filter([
+         CASE WHEN tl IS NULL OR tl = 'NULL' THEN 'level missing' WHEN level IS NULL THEN 'level wrong type' END,
+         CASE WHEN tr IS NULL OR tr = 'NULL' THEN 'rating missing' WHEN rating IS NULL THEN 'rating wrong type' END,
+         CASE WHEN td IS NULL OR td = 'NULL' THEN 'desk missing' WHEN desk IS NULL THEN 'desk wrong type' END],
+         lambda m: m IS NOT NULL) END AS errors
+FROM v
+"""
+
+PROFILE_KINDS_SQL = f"""WITH {_JSON_DOCS_CTE}
+SELECT field, CASE WHEN t IN ('BIGINT', 'UBIGINT') THEN 'int' WHEN t = 'DOUBLE' THEN 'double'
+                   WHEN t = 'VARCHAR' THEN 'string' ELSE 'other' END AS kind, count(*) AS n
+FROM kinds GROUP BY 1, 2
+"""
+
+PROFILE_SCHEMA_SQL = f"""WITH {_JSON_DOCS_CTE},
+per AS (SELECT field, count(*) AS n_present,
+               list_distinct(list(t) FILTER (WHERE t <> 'NULL')) AS ts FROM kinds GROUP BY field)
+SELECT field, CASE WHEN len(ts) = 0 THEN 'string'
+                   WHEN list_bool_and(list_transform(ts, lambda x: x IN ('BIGINT', 'UBIGINT'))) THEN 'bigint'
+                   WHEN list_bool_and(list_transform(ts, lambda x: x IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) THEN 'double'
+                   WHEN list_bool_and(list_transform(ts, lambda x: x = 'BOOLEAN')) THEN 'boolean'
+                   ELSE 'string' END AS data_type, n_present, NULL::BIGINT AS n_malformed FROM per
+UNION ALL
+SELECT NULL, NULL, NULL, count(*) FILTER (WHERE NOT ok) FROM p
+"""

@@ -20,6 +20,9 @@ CASES = [
     (E.rule_net_pay, E.RULE_NET_PAY_SQL),
     (E.payroll_net_by_state, E.NET_BY_STATE_SQL),
     (E.record_map_reshape, E.RECORD_RESHAPE_SQL),
+    (E.profile_typed_fields, E.PROFILE_TYPED_SQL),
+    (E.profile_value_kinds, E.PROFILE_KINDS_SQL),
+    (E.profile_json_schema, E.PROFILE_SCHEMA_SQL),
 ]
 
 
@@ -62,6 +65,24 @@ def test_profile_kinds_sum_to_documents(spark, tables):
     assert schema[None]["n_malformed"] >= 0
 
 
+def test_json_number_kinds(spark):
+    from pyspark.sql import functions as F
+
+    from tablekit.operators.columns import object_fields, typed_fields
+    # made-up profile documents for the test
+    docs = ['{"level": 3, "rating": 3.0, "desk": "A"}', '{"level": 3.0, "rating": "4", "desk": 7}',
+            '{"level": 12345678901, "rating": 1e3}', '[1, 2]', '{"level": 2', '{"level": null, "x": true}']
+    df = spark.createDataFrame(list(enumerate(docs)), "emp_id long, profile_json string")
+    kinds = {(r["emp_id"], r["field"]): r["kind"] for r in object_fields(df, "profile_json", ["emp_id"]).collect()}
+    assert kinds[(0, "level")] == "int" and kinds[(0, "rating")] == "double" and kinds[(1, "level")] == "double"
+    assert kinds[(2, "level")] == "int" and kinds[(2, "rating")] == "double" and kinds[(5, "x")] == "boolean"
+    values, errs = typed_fields(F.col("profile_json"), [("level", "int32"), ("rating", "number"), ("desk", "string")])
+    got = {r["emp_id"]: r["errors"] for r in df.select("emp_id", errs.alias("errors")).collect()}
+    assert got[0] == [] and got[1] == ["level wrong type", "rating wrong type", "desk wrong type"]
+    assert got[2] == ["level wrong type", "desk missing"] and got[3] == ["malformed"] and got[4] == ["malformed"]
+    assert got[5] == ["level missing", "rating missing", "desk missing"]
+
+
 def test_rule_net_pay_example(spark):
     # made-up employee for the test: rule 20%, 3%, $250, 15% on a salary of 52,000
     df = spark.createDataFrame(
