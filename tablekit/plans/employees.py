@@ -402,3 +402,11 @@ SELECT field, CASE WHEN len(ts) = 0 THEN 'string'
 UNION ALL
 SELECT NULL, NULL, NULL, count(*) FILTER (WHERE NOT ok) FROM p
 """
+
+NAME_FORMS_SQL = """
+SELECT emp_id, upper(replace(first_name, 'ß', 'ss')) AS upper,
+       CASE WHEN first_name[1] = 'ß' THEN 'ß' ELSE upper(first_name[1]) END || first_name[2:] AS capitalized,
+       reverse(first_name) AS reversed,
+       CASE WHEN starts_with(last_name, 'Mc') THEN last_name[3:] ELSE last_name END AS last_stripped
+FROM employees
+"""

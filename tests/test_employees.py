@@ -23,6 +23,7 @@ CASES = [
     (E.profile_typed_fields, E.PROFILE_TYPED_SQL),
     (E.profile_value_kinds, E.PROFILE_KINDS_SQL),
     (E.profile_json_schema, E.PROFILE_SCHEMA_SQL),
+    (E.name_normalization, E.NAME_FORMS_SQL),
 ]
 
 
