@@ -173,7 +173,7 @@ SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text, count(*) AS n_l
 def whole_file_text(spark: SparkSession, tables: str) -> DataFrame:
     """Each file's text rebuilt from its lines in order (one output value per file)."""
     lines = distinct_lines(spark, tables)
-    out = ordered_concat(lines, ["path"], ["line_no"], F.col("line"), "\n", "text")
+    out = ordered_concat(lines, ["path"], ["line_no"], F.col("line"), "\n", "text", block_on="line_no")
     return out.select("path", "text", F.col("n").alias("n_lines"))
 
 
