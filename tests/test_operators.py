@@ -116,3 +116,52 @@ def test_sources_round_trip(spark, tmp_path):
     s = [r["value"] for r in files.series(spark, 0, 1, 0.25, inclusive=True).collect()]
     assert s == [0.0, 0.25, 0.5, 0.75, 1.0]
     assert [r["value"] for r in files.series(spark, 1, 4).collect()] == [1, 2, 3]
+
+
+def test_relational_basics(spark):
+    df = spark.createDataFrame([(1, "a", "2"), (2, "b", None), (3, "", "5")], "id int, name string, n string")
+    assert R.project(df, slice(0, 2)).columns == ["id", "name"]
+    assert R.rename(df, {"n": "n-value"}).columns == ["id", "name", "n-value"]
+    cast = R.cast_columns(df, {"n": "int"})
+    assert cast.columns == ["id", "name", "n"] and cast.schema["n"].dataType.simpleString() == "int"
+    assert [r["name"] for r in R.describe_schema(df).collect()] == ["id", "name", "n"]
+    assert R.where_op(df, "id", ">=", 2).count() == 2
+    assert R.where_in(df, "name", ["a", "b"]).count() == 2
+    assert R.where_missing(df, "name").count() == 1 and R.where_missing(df, "n").count() == 1
+    assert R.where_text(df, "name", starts="a").count() == 1
+
+
+def test_aggregate_basics(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, None), (None, 4.0)], "k int, v double")
+    assert A.count_rows(df).first()["n"] == 3
+    assert A.count_rows(df, F.col("v") > 1).first()["n"] == 2
+    assert {r["k"]: r["n"] for r in A.group_count(df, ["k"]).collect()} == {1: 2, None: 1}
+    assert A.column_means(df, ["v"]).first()["v"] == 3.0
+    counts = A.value_counts(df, "k").collect()
+    assert [(r["value"], r["n"], r["rank"]) for r in counts] == [(1, 2, 1), (None, 1, 2)]
+    prof = {r["column"]: r["n_null"] for r in A.missing_profile(df).collect()}
+    assert prof == {"k": 1, "v": 1}
+
+
+def test_sets_and_sorts(spark):
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    b = spark.createDataFrame([(2,), (3,)], "x int")
+    assert S.append(a, b).count() == 4 and S.union_distinct(a, b).count() == 3
+    assert [r["x"] for r in S.sort_by(S.append(a, b), -F.col("x")).collect()] == [3, 2, 2, 1]
+    assert [r["x"] for r in S.head(S.append(a, b), 2, ["x"]).collect()] == [1, 2]
+    assert [r["x"] for r in S.head_distinct(S.append(a, b), 2, ["x"]).collect()] == [1, 2]
+
+
+def test_text_and_json_sources(spark, tmp_path):
+    p = tmp_path / "t"
+    p.mkdir()
+    (p / "a.txt").write_text("one\ntwo\n")
+    lines = files.read_text(spark, str(p))
+    assert sorted(r["value"] for r in lines.collect()) == ["one", "two"]
+    whole = files.read_text(spark, str(p), whole=True).first()["value"]
+    assert whole == "one\ntwo\n"
+    j = tmp_path / "j"
+    j.mkdir()
+    (j / "a.json").write_text('{"a": 1, "b": "x"}\n{"a": 2}\n')
+    df = files.read_json(spark, str(j))
+    assert sorted(df.columns) == ["a", "b"] and df.count() == 2
