@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,50 @@ def test_temperature_example(spark, tmp_path):
         .write.parquet(f"{d}/bike_hours.parquet")
     got = {r["temp"]: r["bucket"] for r in bike.temperature_buckets(spark, d).collect()}
     assert got == {18.0: 2, 19.0: 2, 8.0: 1, 5.0: 1, 2.2: 0}
+
+
+def _murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Standard MurmurHash3 x86 32-bit, as a signed integer (test-side reference)."""
+    c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * c1) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        k = (k * c2) & 0xFFFFFFFF
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
+        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail, k = data[n:], 0
+    for i, b in enumerate(tail):
+        k |= b << (8 * i)
+    if tail:
+        k = (k * c1) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        k = (k * c2) & 0xFFFFFFFF
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def test_hashed_buckets_are_murmur3(spark, tmp_path):
+    # made-up documents for the test, with tokens of every length modulo 4 and non-ASCII
+    texts = ["a bb ccc dddd eeeee", "Ünïcode  tabs\tand, commas", ""]
+    d = str(tmp_path)
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string") \
+        .write.parquet(f"{d}/documents.parquet")
+    got = {(r["doc_id"], r["bucket"]): r["n"] for r in documents.hashed_term_counts(spark, d).collect()}
+    want = {}
+    for i, t in enumerate(texts):
+        toks = re.split(r"[ \t\n\x0b\f\r]", t.lower())
+        while len(toks) > 1 and toks[-1] == "":
+            toks.pop()
+        for tok in toks:
+            key = (i, _murmur3_32(tok.encode("utf-8")) % 1000)
+            want[key] = want.get(key, 0) + 1
+    assert got == want
