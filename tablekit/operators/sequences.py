@@ -136,10 +136,17 @@ def last_before(df: DataFrame, keys: Sequence, order_col: str, value: Column, na
     block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     d = df.withColumn("_tk_v", value).withColumn("_tk_blk", blk)
-    inner = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_tk_in", F.last("_tk_v", ignorenulls=True).over(inner))
-    summary = d.groupBy(*keys, "_tk_blk").agg(
-        F.max_by("_tk_v", F.when(F.col("_tk_v").isNotNull(), F.col(order_col))).alias("_tk_last"))
+    in_block = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col)
+    # Both the per-row value and the block's last value come from windows over the same
+    # shuffle, so the summary does not scan or shuffle the input a second time.
+    d = d.withColumns({
+        "_tk_in": F.last("_tk_v", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+        "_tk_blast": F.last("_tk_v", ignorenulls=True).over(
+            in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_tk_rn": F.row_number().over(in_block),
+    })
+    summary = d.filter(F.col("_tk_rn") == 1).select(*keys, "_tk_blk", F.col("_tk_blast").alias("_tk_last"))
+    d = d.drop("_tk_blast", "_tk_rn")
     carry_w = Window.partitionBy(*keys).orderBy("_tk_blk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_tk_carry", F.last("_tk_last", ignorenulls=True).over(carry_w)).drop("_tk_last")
     return (d.join(summary, keys + ["_tk_blk"], "left")
