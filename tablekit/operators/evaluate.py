@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.keys import split_bucket
@@ -59,13 +59,30 @@ def roc_curve(scores: DataFrame, score: str = "score", label: str = "label") ->
     return start.unionByName(pts.select(F.col("threshold").cast("double"), "fpr", "tpr"))
 
 
-def area_under_roc(scores: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def area_under_roc(scores: DataFrame, score: str = "score", label: str = "label", group: str | None = None) -> DataFrame:
     """Area under the ROC curve: the chance a random positive outscores a random negative,
-    ties counting one half, with the class counts."""
-    counts = score_counts(scores.filter(F.col(score).isNotNull()), score, label)
-    cum = running_totals(counts, [F.col("threshold").desc()], ["pos"])
+    ties counting one half, with the class counts; one row per ``group`` when given.
+
+    Several groups (for example models) share one global ordering by (group, score):
+    running totals over it, minus the totals of the groups before, are the per-group
+    running totals.
+    """
+    valid = scores.filter(F.col(score).isNotNull())
+    if group is None:
+        counts = score_counts(valid, score, label)
+        cum = running_totals(counts, [F.col("threshold").desc()], ["pos"])
+        keys = []
+    else:
+        counts = valid.groupBy(group, F.col(score).alias("threshold")).agg(
+            F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+        cum = running_totals(counts, [F.col(group).asc(), F.col("threshold").desc()], ["pos"])
+        per_group = counts.groupBy(group).agg(F.sum("pos").alias("_tk_gpos"))
+        before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_group.select(group, F.coalesce(F.sum("_tk_gpos").over(before), F.lit(0)).alias("_tk_goff"))
+        cum = cum.join(offsets, group).withColumn("pos_cum", F.col("pos_cum") - F.col("_tk_goff"))
+        keys = [group]
     # Negatives at a score beat none of the positives above it and tie with those at it.
-    return cum.agg(
+    return cum.groupBy(*keys).agg(
         (F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0)) / (F.sum("pos") * F.sum("neg"))).alias("auc"),
         F.sum("pos").cast("long").alias("n_pos"), F.sum("neg").cast("long").alias("n_neg"))
 
