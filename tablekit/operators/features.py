@@ -37,11 +37,13 @@ def exact_quantile_bins(df: DataFrame, col: str, n: int, name: str = "bucket") -
     the ``n - 1`` split rows are picked by position.
     """
     vals = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    total = vals.count()
-    if total == 0:
+    # Positions are materialised once; the count comes from them, not from another scan.
+    pos = with_index(vals, ["_v"], name="_pos")
+    last = pos.agg(F.max("_pos")).first()[0]
+    if last is None:
         return df.withColumn(name, F.lit(None).cast("int"))
+    total = last + 1
     ranks = sorted({max(1, (i * total + n - 1) // n) for i in range(1, n)})
-    pos = with_index(vals, ["_v"], name="_pos")
     picked = pos.filter(F.col("_pos").isin([r - 1 for r in ranks])).select("_v").collect()
     splits = [r["_v"] for r in picked]
     return df.withColumn(name, bucket_by_splits(F.col(col), splits))
