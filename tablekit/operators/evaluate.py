@@ -125,12 +125,13 @@ def grid(estimator, regs: Sequence[float], intercepts: Sequence[bool], mixes: Se
 
 
 def cross_validate(train: DataFrame, pipeline, param_grid, folds: int = 3, key: str | None = None,
-                   label: str = "label", parallelism: int = 1):
+                   label: str = "label", parallelism: int = 4):
     """K-fold cross-validation by accuracy; the best point is refit on all rows.
 
     With ``key`` the folds come from the key's hash, so they do not depend on
     partitioning. Feature preparation that does not depend on the label should be fitted
-    once beforehand, so each fold only refits the model. Returns the CrossValidatorModel.
+    once beforehand, so each fold only refits the model. Fits run ``parallelism`` at a
+    time. Returns the CrossValidatorModel.
     """
     ev = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=param_grid, evaluator=ev, numFolds=folds,
@@ -138,7 +139,14 @@ def cross_validate(train: DataFrame, pipeline, param_grid, folds: int = 3, key:
     if key is not None:
         train = train.withColumn("_fold", (split_bucket(key) % folds).cast("int"))
         cv = cv.setFoldCol("_fold")
-    return cv.fit(train)
+    try:
+        return cv.fit(train)
+    except Exception:
+        # Fits run in parallel threads; should one of them fail, the whole search is
+        # repeated one fit at a time rather than losing the job.
+        if parallelism <= 1:
+            raise
+        return cv.setParallelism(1).fit(train)
 
 
 def holdout_tune(fit_rows: DataFrame, validate_rows: DataFrame, all_train: DataFrame, pipeline,
