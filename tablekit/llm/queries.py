@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import hosts, importance, mixing, secrets, simhash, substrings, token_counts
+from tablekit.llm import (decontaminate, hosts, importance, licenses, mixing, secrets, simhash, substrings,
+                          token_counts)
 from tablekit.llm.staging import stored
 from tablekit.sources.tables import load
 
@@ -63,3 +64,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of 35 words that occur elsewhere, and a digest of the rest."""
     cut = substrings.remove_repeats(load(spark, folder, "documents"), length=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is made of 13-word passages of the benchmark, and of which items."""
+    hits = decontaminate.benchmark_hits(load(spark, folder, "documents"), load(spark, folder, "benchmark"), window=13)
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                       decontaminate.contaminated(F.col("n_hit"), F.col("n_words"), percent=5).alias("contaminated"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that every document is or holds."""
+    return licenses.scan_licenses(load(spark, folder, "documents"), licenses.known_licenses(spark))

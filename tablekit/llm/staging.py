@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_key(text: Column) -> Column:
     """A number that tells apart the texts of rows with the same id (null: as for no text)."""
     return F.xxhash64(text)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row however often ``use`` refers to it, in lambdas too."""
+    return F.element_at(F.transform(F.array(value), use), 1)
