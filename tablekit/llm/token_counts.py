@@ -37,12 +37,14 @@ class PieceCounter:
         left = self._starts(text, start, end)
         while end < len(text):
             overlap = self.overlap
+            # One character before what is still to count: a chunk that began with a space would get another one.
+            first = max(counted - 1, 0)
             while True:
-                next_start = max(counted, end - overlap)
+                next_start = max(first, end - overlap)
                 next_end = next_start + self.chunk + overlap
                 right = self._starts(text, next_start, next_end)
                 joint = self._joint(text, left, right, next_start, end)
-                if joint or next_start == counted:
+                if joint or next_start == first:
                     break
                 overlap *= 2
             if joint:
