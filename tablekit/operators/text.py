@@ -89,26 +89,27 @@ def extract_properties(df: DataFrame, col: str) -> DataFrame:
                        (~ok).alias("is_error"))
 
 
-def extract_records(df: DataFrame, col: str, patterns) -> DataFrame:
-    """Whole-line patterns in order; the first match sets ``kind`` and its named fields.
+def extract_records(df: DataFrame, col: str, kinds: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """Read lines of the form ``label: first=..., second=...`` by kind; the first kind that fits wins.
 
-    ``patterns`` is a list of ``(kind, regex, {field: group})``. Unmatched rows are kept
-    with kind ``unknown`` and null fields.
+    ``kinds`` maps a kind to its label and the names of its two fields. The first value ends at the
+    first comma; white space must follow, and the second value takes the rest of the line as it
+    is. Neither may be empty. Other lines are kept with kind ``unknown`` and null fields.
     """
-    line = F.col(col)
-    fields = sorted({f for _, _, groups in patterns for f in groups})
-    kind = None
-    for k, rx, _ in patterns:
-        kind = F.when(line.rlike(rx), F.lit(k)) if kind is None else kind.when(line.rlike(rx), F.lit(k))
-    out = df.withColumn("kind", kind.otherwise(F.lit("unknown")))
-    for f in fields:
-        expr = None
-        for k, rx, groups in patterns:
-            if f in groups:
-                v = F.regexp_extract(line, rx, groups[f])
-                expr = F.when(F.col("kind") == k, v) if expr is None else expr.when(F.col("kind") == k, v)
-        out = out.withColumn(f, expr)
-    return out
+    line, kind, values = F.col(col), F.lit(None).cast("string"), {}
+    for name, (label, first, second) in reversed(kinds.items()):
+        head = f"{label}: {first}="
+        comma = F.locate(",", line, len(head) + 1)
+        after = F.substring(line, comma + 1, F.length(line))
+        rest = F.ltrim(after, F.lit(" \t\n\x0b\f\r"))
+        fits = (line.startswith(head) & (comma > len(head) + 1) & (rest != after) & rest.startswith(f"{second}=")
+                & (F.length(rest) > len(second) + 1))
+        kind = F.when(fits, F.lit(name)).otherwise(kind)
+        values.setdefault(first, []).append((name, F.substring(line, F.lit(len(head) + 1), comma - len(head) - 1)))
+        values.setdefault(second, []).append((name, F.substring(rest, len(second) + 2, 1 << 30)))
+    out = df.withColumn("kind", F.coalesce(kind, F.lit("unknown")))
+    return out.withColumns({field: F.coalesce(*[F.when(F.col("kind") == name, value) for name, value in found])
+                            for field, found in values.items()})
 
 
 def line_counts(df: DataFrame, path: str = "path", line_no: str = "line_no", limit: int = 20) -> DataFrame:

@@ -111,34 +111,24 @@ def properties_extraction(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("path", "line_no", "key", "value", "is_error")
 
 
-BOOK_PATTERN = "^Book: title=([^,]+)," + "[ \\t\\n\\x0B\\f\\r]+" + "author=(.+)\\z"
-MAGAZINE_PATTERN = "^Magazine: title=([^,]+)," + "[ \\t\\n\\x0B\\f\\r]+" + "issue=(.+)\\z"
-
+_SPACES = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 CATALOG_SQL = f"""
-SELECT path, line_no,
-  CASE WHEN regexp_full_match(line, 'Book: title=([^,]+),{WS_RE}+author=([^\\r\\n]+)') THEN 'book'
-       WHEN regexp_full_match(line, 'Magazine: title=([^,]+),{WS_RE}+issue=([^\\r\\n]+)') THEN 'magazine'
-       ELSE 'unknown' END AS kind,
-  CASE WHEN regexp_full_match(line, 'Book: title=([^,]+),{WS_RE}+author=([^\\r\\n]+)')
-         THEN regexp_extract(line, '^Book: title=([^,]+),', 1)
-       WHEN regexp_full_match(line, 'Magazine: title=([^,]+),{WS_RE}+issue=([^\\r\\n]+)')
-         THEN regexp_extract(line, '^Magazine: title=([^,]+),', 1) END AS title,
-  CASE WHEN regexp_full_match(line, 'Book: title=([^,]+),{WS_RE}+author=([^\\r\\n]+)')
-         THEN regexp_extract(line, '^Book: title=[^,]+,{WS_RE}+author=(.+)$', 1, 's') END AS author,
-  CASE WHEN NOT regexp_full_match(line, 'Book: title=([^,]+),{WS_RE}+author=([^\\r\\n]+)')
-        AND regexp_full_match(line, 'Magazine: title=([^,]+),{WS_RE}+issue=([^\\r\\n]+)')
-         THEN regexp_extract(line, '^Magazine: title=[^,]+,{WS_RE}+issue=(.+)$', 1, 's') END AS issue
-FROM {DEDUP_SQL} WHERE starts_with(path, 'catalog/')
+WITH l AS (SELECT path, line_no, CASE WHEN starts_with(line, 'Book: title=') THEN 'book' WHEN starts_with(line, 'Magazine: title=')
+             THEN 'magazine' END AS kind, line[strpos(line, '=') + 1:] AS body FROM {DEDUP_SQL} WHERE starts_with(path, 'catalog/')),
+p AS (SELECT *, left(body, strpos(body, ',') - 1) AS title, body[strpos(body, ',') + 1:] AS after,
+             ltrim(body[strpos(body, ',') + 1:], {_SPACES}) AS rest FROM l),
+k AS (SELECT *, strpos(body, ',') > 1 AND rest <> after AND ((kind = 'book' AND starts_with(rest, 'author=') AND length(rest) > 7)
+             OR (kind = 'magazine' AND starts_with(rest, 'issue=') AND length(rest) > 6)) AS ok FROM p)
+SELECT path, line_no, CASE WHEN ok THEN kind ELSE 'unknown' END AS kind, CASE WHEN ok THEN title END AS title,
+       CASE WHEN ok AND kind = 'book' THEN rest[8:] END AS author, CASE WHEN ok AND kind = 'magazine' THEN rest[7:] END AS issue
+FROM k
 """
 
 
 def catalog_extraction(spark: SparkSession, tables: str) -> DataFrame:
-    """Catalog lines classified as book or magazine by whole-line patterns (book first)."""
+    """Catalog lines read as books or magazines; lines of neither form stay as unknown."""
     lines = distinct_lines(spark, tables).filter(F.col("path").startswith("catalog/"))
-    out = extract_records(lines, "line", [
-        ("book", BOOK_PATTERN, {"title": 1, "author": 2}),
-        ("magazine", MAGAZINE_PATTERN, {"title": 1, "issue": 2}),
-    ])
+    out = extract_records(lines, "line", {"book": ("Book", "title", "author"), "magazine": ("Magazine", "title", "issue")})
     return out.select("path", "line_no", "kind", "title", "author", "issue")
 
 

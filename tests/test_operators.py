@@ -38,22 +38,22 @@ def test_expand_and_map_present(spark):
 
 
 def test_records(spark):
-    # made-up state records for the test
-    df = spark.createDataFrame([({"name": "Alaska", "capital": "Juneau", "statehood": "1959"},),
-                                ({"name": "Washington", "statehood": "1889"},), ({"capital": "X"},)],
+    # Made-up shelf records.
+    df = spark.createDataFrame([({"shelf": "north", "keeper": "Ida", "opened": "2011"},),
+                                ({"shelf": "south", "opened": "2004"},), ({"keeper": "Bo"},)],
                                "record map<string,string>")
-    assert R.where_records(df, "record", "name", "NE", "Alaska").count() == 1
-    assert R.where_records(df, "record", "statehood", "EQ", "1889").count() == 1
-    assert R.project_records(df, "record", ["statehood"], "p").count() == 2
+    assert R.where_records(df, "record", "shelf", "NE", "north").count() == 1
+    assert R.where_records(df, "record", "opened", "EQ", "2004").count() == 1
+    assert R.project_records(df, "record", ["opened"], "p").count() == 2
     assert R.project_records(df, "record", "all", "p").count() == 3
 
 
 def test_validate_chain_example(spark):
-    df = spark.createDataFrame([(5.0,)], "x double")
-    ok = C.validate_chain(df, [("a", F.col("x") * 10, None), ("b", F.col("x") * 250, None)]).first()
+    df = spark.createDataFrame([(3.0,)], "x double")
+    ok = C.validate_chain(df, [("double", F.col("x") * 2, None), ("more", F.col("x") + 40, None)]).first()
     assert ok["failed_step"] is None
-    bad = C.validate_chain(df, [("a", F.col("x") * -1, None), ("b", F.col("x") * 25, None)]).first()
-    assert (bad["failed_step"], bad["failed_value"]) == ("a", -5.0)
+    bad = C.validate_chain(df, [("double", F.col("x") * 2, None), ("less", F.col("x") - 7, None)]).first()
+    assert (bad["failed_step"], bad["failed_value"]) == ("less", -4.0)
 
 
 def test_check_invariant(spark):
@@ -82,9 +82,9 @@ def test_pay_examples(spark):
 
 
 def test_feature_examples(spark):
-    df = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (3, "a"), (4, "a"), (5, "c")], "id int, category string")
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(["oak", "elm", "oak", "fir", "elm", "oak"])], "id int, category string")
     out, model = FE.index_strings(df, "category")
-    assert model.labels == ["a", "c", "b"]
+    assert model.labels == ["oak", "elm", "fir"]
     back = FE.restore_labels(out, "category_index", model.labels).select("category", "category_index_label").collect()
     assert all(r[0] == r[1] for r in back)
     v = spark.createDataFrame([(Vectors.dense([1.0, 2.0, 3.0, 4.0, 5.0]),)], ["features"])
@@ -165,3 +165,23 @@ def test_text_and_json_sources(spark, tmp_path):
     (j / "a.json").write_text('{"a": 1, "b": "x"}\n{"a": 2}\n')
     df = files.read_json(spark, str(j))
     assert sorted(df.columns) == ["a", "b"] and df.count() == 2
+
+
+def test_command_values_keep_line_ends(spark):
+    from tablekit.operators.changes import command_log
+    lines = ["c 1 x\r", "u 2  a\nb ", "c 3   ", "c 4 ", "r 5 \t", "x 6", "c 7x", "cc 8", " DUMP 12 ", "dump x", "#", "d 99999999999999999999", "R 9"]
+    got = command_log(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r.line, r.op, r.key, r.value, r.error) for r in got] == [
+        ("c 1 x\r", "c", 1, "x\r", None), ("u 2  a\nb ", "u", 2, "a\nb ", None), ("c 3   ", "c", 3, " ", None),
+        ("c 4 ", None, None, None, "missing_value"), ("r 5 \t", None, None, None, "extra_argument"),
+        ("x 6", None, None, None, "unknown_op"), ("c 7x", None, None, None, "unrecognized"), ("cc 8", None, None, None, "unrecognized"),
+        ("dump x", None, None, None, "unrecognized"), ("d 99999999999999999999", None, None, None, "unrecognized"), ("R 9", "r", 9, None, None)]
+
+
+def test_catalog_values_keep_line_ends(spark):
+    from tablekit.operators.text import extract_records
+    lines = ["Book: title=T,\n author=A\r", "Book: title=,  author=A", "Book: title=T,author=A", "Magazine: title=M, issue=", "Magazine: title=M,\tissue=3 "]
+    got = extract_records(spark.createDataFrame([(x,) for x in lines], "line string"), "line",
+                          {"book": ("Book", "title", "author"), "magazine": ("Magazine", "title", "issue")}).collect()
+    assert [(r.kind, r.title, r.author, r.issue) for r in got] == [
+        ("book", "T", "A\r", None), *[("unknown", None, None, None)] * 3, ("magazine", "M", None, "3 ")]
