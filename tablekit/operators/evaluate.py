@@ -54,7 +54,7 @@ def roc_curve(scores: DataFrame, score: str = "score", label: str = "label") ->
     totals = counts.agg(F.sum("pos"), F.sum("neg")).first()
     p, n = (totals[0] or 0), (totals[1] or 0)
     cum = running_totals(counts, [F.col("threshold").desc()], ["pos", "neg"])
-    pts = cum.select("threshold", (F.col("neg_cum") / F.lit(n)).alias("fpr"), (F.col("pos_cum") / F.lit(p)).alias("tpr"))
+    pts = cum.select("threshold", F.try_divide(F.col("neg_cum"), F.lit(n)).alias("fpr"), F.try_divide(F.col("pos_cum"), F.lit(p)).alias("tpr"))
     start = counts.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return start.unionByName(pts.select(F.col("threshold").cast("double"), "fpr", "tpr"))
 

@@ -161,14 +161,14 @@ def adjacent_pairs(df: DataFrame, keys: Sequence, order_col: str, value: Column,
     keys = _cols(keys)
     block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    d = df.withColumn("_tk_v", value).withColumn("_tk_blk", blk)
+    d = df.withColumn("_tk_v", F.struct(value.alias("next"))).withColumn("_tk_blk", blk)
     inner = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col)
     d = d.withColumn("_tk_in", F.lead("_tk_v").over(inner))
     summary = d.groupBy(*keys, "_tk_blk").agg(F.min_by("_tk_v", F.col(order_col)).alias("_tk_first"))
     summary = summary.withColumn(
         "_tk_carry", F.lead("_tk_first").over(Window.partitionBy(*keys).orderBy("_tk_blk"))).drop("_tk_first")
     return (d.join(summary, keys + ["_tk_blk"], "left")
-            .withColumn(name, F.when(F.col("_tk_in").isNotNull(), F.col("_tk_in")).otherwise(F.col("_tk_carry")))
+            .withColumn(name, F.coalesce("_tk_in", "_tk_carry").getField("next"))
             .drop("_tk_v", "_tk_blk", "_tk_in", "_tk_carry"))
 
 

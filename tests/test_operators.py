@@ -185,3 +185,16 @@ def test_catalog_values_keep_line_ends(spark):
                           {"book": ("Book", "title", "author"), "magazine": ("Magazine", "title", "issue")}).collect()
     assert [(r.kind, r.title, r.author, r.issue) for r in got] == [
         ("book", "T", "A\r", None), *[("unknown", None, None, None)] * 3, ("magazine", "M", None, "3 ")]
+
+
+def test_series_separators_and_null_successors(spark, tmp_path):
+    assert [r["value"] for r in files.series(spark, 1, 4, 2, inclusive=True).collect()] == [1, 3]
+    assert [r["value"] for r in files.series(spark, 5, 1, -2).collect()] == [5, 3]
+    rows = [("a\tb", 1), ('say "x"\t', 2), ("plain", 3)]
+    path = str(tmp_path / "separators")
+    files.write_tsv(spark.createDataFrame(rows, "w string, n int"), path)
+    assert sorted(tuple(r) for r in files.read_tsv(spark, path, schema="w string, n int").collect()) == sorted(rows)
+    from tablekit.operators.sequences import adjacent_pairs
+    values = spark.createDataFrame([(1, i, v) for i, v in enumerate(["a", None, "c", None, "e"])], "k int, i long, v string")
+    got = adjacent_pairs(values, ["k"], "i", F.col("v"), "next", 2).orderBy("i").collect()
+    assert [r["next"] for r in got] == [None, "c", None, "e", None]
