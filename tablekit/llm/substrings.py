@@ -175,6 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, doc_id: str = "doc_id", te
 
     anchors = _singles(rows.select("row_key", "text").mapInPandas(halves, WINDOWS), "anchors")
     halved = rows.join(anchors, "row_key", "left")
-    singles = _singles(halved.select("row_key", "text", "anchors").mapInPandas(extended, WINDOWS), "singles")
+    # All columns go in: so both joins need the same shuffled texts, and Spark writes them once.
+    singles = _singles(halved.mapInPandas(extended, WINDOWS), "singles")
     found = halved.join(singles, "row_key", "left").select("doc_id", cut("text", "anchors", "singles").alias("cut"))
     return found.select("doc_id", "cut.*")
