@@ -1,7 +1,6 @@
-"""Rule-driven pay and tax reports, and keyed lookups against small rate tables.
+"""Rule-driven pay and tax reports, and keyed lookups against rate tables.
 
-Rate tables are joined with ``broadcast`` only after their row count is checked against
-``BROADCAST_ROW_LIMIT``; a larger table falls back to a shuffled join.
+Lookups carry no join hint: Spark broadcasts a table that it knows to be small and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from tablekit.functions.numbers import fixed_half_up
 from tablekit.functions.text import WS_CLASS, java_split
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 # Deduction kinds and units of a biweekly pay rule.
 DEDUCTION_KINDS = ("federal tax", "state tax", "insurance premiums", "retirement savings")
 DEDUCTION_UNITS = ("percent", "dollars")
@@ -30,16 +27,10 @@ RULE_PATTERN = f"^{_W}biweekly{_W}\\{{{_W}(?:{_DED}(?:{_W},{_W}{_DED})*)?{_W}\\}
 DEDUCTION_PATTERN = f"({_KIND}){_W}({_NUM}){_W}({_UNIT})"
 
 
-def small_side(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup table only when its row count is proven below ``limit``."""
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
-
-
 def lookup_or_default(df: DataFrame, dim: DataFrame, on: str, value: str, default, matched: str = "matched") -> DataFrame:
     """Attach ``value`` from ``dim`` by exact key; unknown keys get ``default``."""
     d = dim.select(F.col(on).alias("_tk_key"), F.col(value).alias("_tk_val"))
-    j = df.join(small_side(d), F.col(on) == F.col("_tk_key"), "left")
+    j = df.join(d, F.col(on) == F.col("_tk_key"), "left")
     return (j.withColumn(matched, F.col("_tk_key").isNotNull())
             .withColumn(value, F.coalesce(F.col("_tk_val"), F.lit(default)))
             .drop("_tk_key", "_tk_val"))
@@ -49,7 +40,7 @@ def lookup_strict(df: DataFrame, dim: DataFrame, on: str, value: str, error: str
     """Attach ``value`` by exact key; a null or unknown key is flagged as an error row
     (``value`` null) instead of failing the whole job."""
     d = dim.select(F.col(on).alias("_tk_key"), F.col(value).alias("_tk_val"))
-    j = df.join(small_side(d), F.col(on) == F.col("_tk_key"), "left")
+    j = df.join(d, F.col(on) == F.col("_tk_key"), "left")
     return (j.withColumn(error, F.col("_tk_key").isNull())
             .withColumn(value, F.col("_tk_val")).drop("_tk_key", "_tk_val"))
 
@@ -69,36 +60,38 @@ def rule_is_valid(rule: Column) -> Column:
     return F.coalesce(rule.rlike(RULE_PATTERN), F.lit(False))
 
 
+def deductions(rule: Column) -> Column:
+    """The deductions of a pay rule as an array of ``kind, unit, amount``; null unless the rule is valid."""
+    kinds, nums, units = (F.regexp_extract_all(rule, F.lit(DEDUCTION_PATTERN), i) for i in (1, 2, 3))
+    parts = F.arrays_zip(kinds.alias("kind"), nums.alias("num"), units.alias("unit"))
+    return F.when(rule_is_valid(rule), F.transform(parts, lambda d: F.struct(
+        F.regexp_replace(d["kind"], WS_CLASS + "+", " ").alias("kind"), d["unit"].alias("unit"),
+        d["num"].cast("double").alias("amount"))))
+
+
 def extract_deductions(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     """Rule text to one row per deduction: keys, position, kind, unit, amount.
 
     Only valid rules contribute; an empty list gives no rows.
     """
-    r = F.col(col)
-    valid = df.filter(rule_is_valid(r))
-    kinds = F.regexp_extract_all(r, F.lit(DEDUCTION_PATTERN), 1)
-    nums = F.regexp_extract_all(r, F.lit(DEDUCTION_PATTERN), 2)
-    units = F.regexp_extract_all(r, F.lit(DEDUCTION_PATTERN), 3)
-    z = F.arrays_zip(kinds.alias("kind"), nums.alias("num"), units.alias("unit"))
-    out = valid.select(*keys, F.posexplode(z).alias("position", "d"))
-    return out.select(*keys, F.col("position").cast("int"),
-                      F.regexp_replace("d.kind", WS_CLASS + "+", " ").alias("kind"),
-                      F.col("d.unit").alias("unit"), F.col("d.num").cast("double").alias("amount"))
-
-
-def payroll(employees: DataFrame, deductions: DataFrame, key: str, salary: str = "salary", periods: int = 26) -> DataFrame:
-    """Per-period gross and net from a deduction table (kind, unit, amount per row).
-
-    Percentages never compound: each is taken from the same gross. Employees without
-    deduction rows keep net = gross.
+    out = df.select(*keys, F.posexplode(deductions(F.col(col))).alias("position", "d"))
+    return out.select(*keys, F.col("position").cast("int"), "d.kind", "d.unit", "d.amount")
+
+
+def payroll(employees: DataFrame, rule: str, salary: str = "salary", periods: int = 26) -> DataFrame:
+    """Per-period gross and net of each row from its own pay rule, without a shuffle.
+
+    Percentages never compound: each is taken from the same gross. A rule without
+    deductions leaves net = gross; an invalid one gives a null net.
     """
-    sums = deductions.groupBy(key).agg(
-        F.coalesce(F.sum(F.when(F.col("unit") == "percent", F.col("amount"))), F.lit(0.0)).alias("percent_total"),
-        F.coalesce(F.sum(F.when(F.col("unit") == "dollars", F.col("amount"))), F.lit(0.0)).alias("dollars_total"))
-    j = employees.join(sums, key, "left").fillna(0.0, ["percent_total", "dollars_total"])
-    gross = F.col(salary) / F.lit(periods)
-    return (j.withColumn("gross", gross)
-            .withColumn("net", F.col("gross") - F.col("gross") * F.col("percent_total") / 100.0 - F.col("dollars_total")))
+    def total(unit: str) -> Column:
+        return F.aggregate("_tk_ded", F.lit(0.0), lambda sum_, d: sum_ + F.when(d["unit"] == unit, d["amount"]).otherwise(0.0))
+
+    return (employees.withColumn("_tk_ded", deductions(F.col(rule)))
+            .withColumns({"percent_total": total("percent"), "dollars_total": total("dollars"),
+                          "gross": F.col(salary) / F.lit(periods)})
+            .withColumn("net", F.col("gross") - F.col("gross") * F.col("percent_total") / 100.0 - F.col("dollars_total"))
+            .drop("_tk_ded"))
 
 
 def payroll_totals(pay: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

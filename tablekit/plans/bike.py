@@ -15,7 +15,6 @@ from tablekit.operators.columns import calendar_flags
 from tablekit.operators.features import exact_quantile_bins
 from tablekit.operators.evaluate import regression_metrics
 from tablekit.operators.models import fit_forest_regressor, fit_gbt_regressor, fit_tree_regressor
-from tablekit.operators.reports import small_side
 from tablekit.session import fresh_dir, reliable_checkpoint
 from tablekit.sources.tables import load
 
@@ -53,7 +52,7 @@ def bike_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     d = distinct_hours(spark, tables, ("instant", "hr", "cnt")).select("hr", F.col("cnt").cast("double").alias("cnt"))
     means = d.groupBy("hr").agg(F.avg("cnt").alias("pred"))
     overall = d.agg(F.avg("cnt")).first()[0]
-    j = d.join(small_side(means), "hr")
+    j = d.join(means, "hr")
     res = F.col("cnt") - F.col("pred")
     return j.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(res * res)).alias("rmse"),
                  (F.lit(1.0) - F.sum(res * res) / F.sum((F.col("cnt") - F.lit(overall)) ** 2)).alias("r2"),

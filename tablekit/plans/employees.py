@@ -12,7 +12,7 @@ from tablekit.operators.columns import (normalize_strings, object_fields, parse_
                                         trim_ws, type_profile, typed_fields)
 from tablekit.operators.relational import project_records, record_test
 from tablekit.operators.reports import (DEDUCTION_PATTERN, RULE_PATTERN, extract_deductions, lookup_or_default,
-                                        lookup_strict, payroll, rule_is_valid, small_side, staged_payroll,
+                                        lookup_strict, payroll, rule_is_valid, staged_payroll,
                                         weekly_payroll)
 from tablekit.session import fresh_dir, reliable_checkpoint
 from tablekit.sources.tables import load
@@ -179,7 +179,7 @@ def record_map_reshape(spark: SparkSession, tables: str) -> DataFrame:
     """Attribute maps cleaned (empties dropped, trimmed, upper-cased, source=HR) as rows."""
     emp = _emp(spark, tables)
     m = reshape_maps(F.col("extra"), [
-        ("filter", lambda k, v: v != ""),
+        ("filter", lambda k, v: trim_ws(v) != ""),
         ("values", lambda v: F.upper(trim_ws(v))),
         ("upsert", "source", F.lit("HR")),
     ])
@@ -223,7 +223,7 @@ def profile_json_schema(spark: SparkSession, tables: str) -> DataFrame:
     malformed = emp.agg(F.count_if(parse_object(F.col("profile_json")).isNull()).alias("n_malformed")).select(
         F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("data_type"),
         F.lit(None).cast("long").alias("n_present"), "n_malformed")
-    return per_field.unionByName(malformed)
+    return per_field.unionByName(malformed).orderBy(F.col("field").asc_nulls_last())
 
 
 def pay_rule_deductions(spark: SparkSession, tables: str) -> DataFrame:
@@ -236,8 +236,7 @@ def pay_rule_deductions(spark: SparkSession, tables: str) -> DataFrame:
 
 def rule_net(emp: DataFrame) -> DataFrame:
     valid = emp.filter(F.col("salary").isNotNull() & rule_is_valid(F.col("pay_rule")))
-    deds = extract_deductions(valid, "pay_rule", ["emp_id"])
-    return payroll(valid, deds, "emp_id", "salary", 26)
+    return payroll(valid, "pay_rule", "salary", 26)
 
 
 def rule_net_pay(spark: SparkSession, tables: str) -> DataFrame:
@@ -249,7 +248,7 @@ def payroll_net_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Rule-based gross and net totals per state as stored; known marks a rate-table state."""
     pay = rule_net(_emp(spark, tables))
     rates = load(spark, tables, "state_tax_rates").select(F.col("state").alias("_st")).distinct()
-    j = pay.join(small_side(rates), F.col("state") == F.col("_st"), "left")
+    j = pay.join(rates, F.col("state") == F.col("_st"), "left")
     return j.groupBy("state").agg(F.bool_or(F.col("_st").isNotNull()).alias("known"),
                                   F.count(F.lit(1)).alias("n_employees"),
                                   F.sum("gross").alias("total_gross"), F.sum("net").alias("total_net"))
@@ -298,7 +297,7 @@ def weekly_payroll_report(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly gross and net after state tax and insurance; totals written beside it."""
     emp = _emp(spark, tables).filter(F.col("salary").isNotNull())
     rates = load(spark, tables, "state_tax_rates").select("state", "rate")
-    j = emp.join(small_side(rates), "state", "inner")
+    j = emp.join(rates, "state", "inner")
     out = reliable_checkpoint(weekly_payroll(j).select("emp_id", "weekly_gross", "weekly_net", "weekly_insurance"))
     out.agg(F.sum("weekly_gross").alias("total_weekly_gross"), F.sum("weekly_net").alias("total_weekly_net"),
             F.sum("weekly_insurance").alias("total_weekly_insurance")).write.parquet(fresh_dir(spark, "weekly_totals"))
@@ -354,7 +353,7 @@ RECORD_RESHAPE_SQL = """
 WITH e AS (SELECT emp_id, unnest(map_entries(extra)) AS kv FROM employees)
 SELECT emp_id, kv.key AS key,
        upper(trim(kv.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS value
-FROM e WHERE kv.key <> 'source' AND kv.value IS DISTINCT FROM ''
+FROM e WHERE kv.key <> 'source' AND trim(kv.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
 UNION ALL SELECT emp_id, 'source', 'HR' FROM employees
 """
 
