@@ -8,12 +8,15 @@ totals, and the ROC area is the Mann-Whitney sum over those counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.keys import split_bucket
@@ -124,39 +127,45 @@ def grid(estimator, regs: Sequence[float], intercepts: Sequence[bool], mixes: Se
             .addGrid(estimator.fitIntercept, list(intercepts)).addGrid(estimator.elasticNetParam, list(mixes)).build())
 
 
-def cross_validate(train: DataFrame, pipeline, param_grid, folds: int = 3, key: str | None = None,
-                   label: str = "label", parallelism: int = 4):
-    """K-fold cross-validation by accuracy; the best point is refit on all rows.
+def _accuracies(spark: SparkSession, trials: Sequence[tuple], estimator, label: str, parallelism: int) -> list[float]:
+    """The accuracy of each trial ``(fitting rows, validation rows, parameters)``, several at a time.
 
-    With ``key`` the folds come from the key's hash, so they do not depend on
-    partitioning. Feature preparation that does not depend on the label should be fitted
-    once beforehand, so each fold only refits the model. Fits run ``parallelism`` at a
-    time. Returns the CrossValidatorModel.
+    Every trial has its own copy of the caller's Spark properties. Threads that share one,
+    as those of CrossValidator do, clear each other's query ids and then fail.
     """
     ev = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=param_grid, evaluator=ev, numFolds=folds,
-                        parallelism=parallelism, seed=1)
-    if key is not None:
-        train = train.withColumn("_fold", (split_bucket(key) % folds).cast("int"))
-        cv = cv.setFoldCol("_fold")
-    try:
-        return cv.fit(train)
-    except Exception:
-        # Fits run in parallel threads; should one of them fail, the whole search is
-        # repeated one fit at a time rather than losing the job.
-        if parallelism <= 1:
-            raise
-        return cv.setParallelism(1).fit(train)
+
+    def run(trial: tuple) -> float:
+        fit_rows, validate_rows, point = trial
+        return ev.evaluate(estimator.fit(fit_rows, point).transform(validate_rows))
+
+    jobs = [inheritable_thread_target(spark)(partial(run, trial)) for trial in trials]
+    with ThreadPool(parallelism) as pool:
+        return pool.map(lambda job: job(), jobs, chunksize=1)
+
+
+def cross_validate(train: DataFrame, estimator, param_grid, key: str, folds: int = 3, label: str = "label",
+                   parallelism: int = 4):
+    """K-fold cross-validation by accuracy; the best point is refit on all rows.
+
+    The folds come from a hash of ``key``, so they do not depend on partitioning. Feature
+    preparation that does not depend on the label should be fitted once beforehand, so each
+    fold only refits the model. Returns (model, best param map, mean accuracy).
+    """
+    fold = split_bucket(key) % folds
+    trials = [(train.filter(fold != k), train.filter(fold == k), point) for point in param_grid for k in range(folds)]
+    found = _accuracies(train.sparkSession, trials, estimator, label, parallelism)
+    scores = [sum(found[i:i + folds]) / folds for i in range(0, len(found), folds)]
+    best = max(range(len(param_grid)), key=lambda i: (scores[i], -i))
+    return estimator.fit(train, param_grid[best]), param_grid[best], scores[best]
 
 
 def holdout_tune(fit_rows: DataFrame, validate_rows: DataFrame, all_train: DataFrame, pipeline,
-                 param_grid, label: str = "label"):
+                 param_grid, label: str = "label", parallelism: int = 4):
     """Tune on one fixed train/validation split, then refit the best point on all
     training rows. Returns (model, best param map, validation accuracy)."""
-    ev = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    scores = [None] * len(param_grid)
-    for i, m in pipeline.fitMultiple(fit_rows, param_grid):
-        scores[i] = ev.evaluate(m.transform(validate_rows))
+    trials = [(fit_rows, validate_rows, point) for point in param_grid]
+    scores = _accuracies(fit_rows.sparkSession, trials, pipeline, label, parallelism)
     best = max(range(len(param_grid)), key=lambda i: (scores[i], -i))
     return pipeline.fit(all_train, param_grid[best]), param_grid[best], scores[best]
 

@@ -33,19 +33,16 @@ def approx_quantile_bins(df: DataFrame, col: str, n: int, rel_error: float = 0.0
 def exact_quantile_bins(df: DataFrame, col: str, n: int, name: str = "bucket") -> DataFrame:
     """Equal-frequency buckets with exact discrete split points ``v_r``, ``r = ceil(q N)``.
 
-    The non-null values get global positions (range partitioned, no single-task sort);
-    the ``n - 1`` split rows are picked by position.
+    Rows are counted per distinct value first, so a value that most rows share costs one
+    row; running totals of the counts show where each split point lies.
     """
-    vals = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    # Positions are materialised once; the count comes from them, not from another scan.
-    pos = with_index(vals, ["_v"], name="_pos")
-    last = pos.agg(F.max("_pos")).first()[0]
-    if last is None:
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
+    upto = running_totals(counts, ["_v"], ["_n"]).select("_v", "_n_cum")
+    total = upto.agg(F.max("_n_cum")).first()[0]
+    if total is None:
         return df.withColumn(name, F.lit(None).cast("int"))
-    total = last + 1
     ranks = sorted({max(1, (i * total + n - 1) // n) for i in range(1, n)})
-    picked = pos.filter(F.col("_pos").isin([r - 1 for r in ranks])).select("_v").collect()
-    splits = [r["_v"] for r in picked]
+    splits = upto.agg(*[F.min(F.when(F.col("_n_cum") >= r, F.col("_v"))) for r in ranks]).first() if ranks else []
     return df.withColumn(name, bucket_by_splits(F.col(col), splits))
 
 

@@ -52,7 +52,7 @@ def default_partitions(df: DataFrame) -> int:
         size = input_bytes(df) * DECODED_EXPANSION
     except Exception:  # listing is best effort; fall back to the configured count
         return base
-    return max(base, min(size // TARGET_PARTITION_BYTES + 1, 1 << 16))
+    return max(base, size // TARGET_PARTITION_BYTES + 1)
 
 
 def auto_block_size(df: DataFrame, order_col: str, minimum: int = 1024) -> int:

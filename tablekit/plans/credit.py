@@ -113,14 +113,12 @@ def credit_default_tuning(spark: SparkSession, tables: str) -> DataFrame:
     prep = Pipeline(stages=[_assembler(), _indexer(4)]).fit(train)
     features = reliable_checkpoint(prep.transform(train))
     lr = fit_logistic()
-    cvm = cross_validate(features, lr, grid(lr, *TUNING_GRID), folds=3, key="account_id")
-    best = max(range(len(cvm.avgMetrics)), key=lambda i: (cvm.avgMetrics[i], -i))
-    point = {p.name: v for p, v in cvm.getEstimatorParamMaps()[best].items()}
-    spark.createDataFrame([(point["regParam"], point["fitIntercept"], point["elasticNetParam"],
-                            float(cvm.avgMetrics[best]))],
+    model, best, score = cross_validate(features, lr, grid(lr, *TUNING_GRID), folds=3, key="account_id")
+    point = {p.name: v for p, v in best.items()}
+    spark.createDataFrame([(point["regParam"], point["fitIntercept"], point["elasticNetParam"], score)],
                           "reg_param double, fit_intercept boolean, elastic_net double, mean_fold_accuracy double") \
         .write.parquet(fresh_dir(spark, "credit_cv_choice"))
-    pred = cvm.bestModel.transform(prep.transform(test))
+    pred = model.transform(prep.transform(test))
     return pred.select("account_id", F.col(LABEL).alias("label"), F.col("prediction").cast("int"))
 
 
