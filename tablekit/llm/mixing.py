@@ -45,14 +45,14 @@ def source_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
 def sampling_key(quality: Column, *identity: Column) -> Column:
     """A document's place in the weighted sample of its source, in [0, 1); the smallest are taken first.
 
-    An exponential variate divided by the quality weight, turned into a fraction, which keeps
-    the order: the chance to be next is in proportion to the weight. The variate comes from
-    a hash of ``identity``, so a rerun draws the same sample. A null weight counts as 1, one
-    below a millionth as a millionth.
+    An exponential variate ``e`` divided by the quality weight ``w``, squeezed to ``e / (e + w)``. That keeps
+    the order, so the chance to be next is in proportion to the weight, and spreads documents of
+    any common weight over the whole range. The variate comes from a hash of ``identity``, so a
+    rerun draws the same sample. A null weight counts as 1, one below a millionth as a millionth.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("sampling key"), *identity), 11) + 0.5) / float(1 << 53)
     exponential = -F.log(uniform)
-    return 1 - F.exp(-exponential / F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6)))
+    return exponential / (exponential + F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6)))
 
 
 def mix(docs: DataFrame, weights, max_epochs: float = 3.0) -> DataFrame:
