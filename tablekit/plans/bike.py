@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -165,3 +167,27 @@ def bike_tree_regressor(spark: SparkSession, tables: str) -> DataFrame:
 def bike_forest_regressor(spark: SparkSession, tables: str) -> DataFrame:
     """A random forest of 20 regression trees of depth 5; held-out predictions."""
     return _regress(spark, tables, fit_forest_regressor(20, 5), None, "bike_forest")
+
+
+FEATURE_CORRELATIONS_SQL = "WITH d AS (SELECT DISTINCT ON (instant) * FROM bike_hours), p AS (" + " UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, CAST({a} AS DOUBLE) AS a, CAST({b} AS DOUBLE) AS b FROM d"
+    for a, b in combinations([*BIKE_FEATURES, "cnt"], 2)) + """),
+v AS (SELECT column_a, column_b, a, b, a IS NOT NULL AND NOT isnan(a) AND b IS NOT NULL AND NOT isnan(b) AS ok FROM p)
+SELECT column_a, column_b, count(*) FILTER (WHERE ok) AS n,
+       CASE WHEN min(a) FILTER (WHERE ok) < max(a) FILTER (WHERE ok) AND min(b) FILTER (WHERE ok) < max(b) FILTER (WHERE ok)
+            THEN corr(a, b) FILTER (WHERE ok) END AS correlation
+FROM v GROUP BY column_a, column_b"""
+
+
+def bike_feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson's correlation of every pair of feature columns and the rental count, over the hours that have both."""
+    columns = [*BIKE_FEATURES, "cnt"]
+    hours = load(spark, tables, "bike_hours").select("instant", *columns).distinct()
+    value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.when(value[b].isNotNull(), value[a]).alias("a"),
+                 F.when(value[a].isNotNull(), value[b]).alias("b")) for a, b in combinations(columns, 2)]))
+    spread = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return hours.select(pairs.alias("p")).select("p.*").groupBy("column_a", "column_b").agg(
+        F.count("a").alias("n"), F.when(spread, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))

@@ -14,6 +14,7 @@ from tablekit.functions.keys import split_bucket
 from tablekit.operators.evaluate import accuracy, area_under_roc, cross_validate, describe_model, grid, holdout_tune, roc_curve
 from tablekit.operators.models import fit_logistic
 from tablekit.session import fresh_dir, reliable_checkpoint
+from tablekit.sources.files import from_rows
 from tablekit.sources.tables import load
 
 CREDIT_FEATURES = ["limit_bal", "sex", "education", "marriage", "age", "pay_0", "pay_2", "pay_3", "pay_4", "pay_5",
@@ -194,3 +195,34 @@ FROM v WHERE feature IN (SELECT feature FROM c)
 
 
 CATEGORY_MAPS_SQL = _category_maps_sql()
+
+#: What the codes of the account table mean; any other code is unknown.
+CODE_NAMES = [
+    ("sex", 1, "male"), ("sex", 2, "female"),
+    ("education", 1, "graduate school"), ("education", 2, "university"), ("education", 3, "high school"), ("education", 4, "other"),
+    ("marriage", 1, "married"), ("marriage", 2, "single"), ("marriage", 3, "other"),
+]
+
+DEFAULT_BY_GROUP_SQL = f"""
+WITH n AS (SELECT CASE sex WHEN 1 THEN 'male' WHEN 2 THEN 'female' ELSE 'unknown' END AS sex,
+    CASE education WHEN 1 THEN 'graduate school' WHEN 2 THEN 'university' WHEN 3 THEN 'high school' WHEN 4 THEN 'other'
+         ELSE 'unknown' END AS education,
+    CASE marriage WHEN 1 THEN 'married' WHEN 2 THEN 'single' WHEN 3 THEN 'other' ELSE 'unknown' END AS marriage,
+    {LABEL} = 1 AS failed FROM credit_accounts)
+SELECT sex, education, marriage, count(*) AS n_accounts, count(*) FILTER (WHERE failed) AS n_defaults,
+       count(*) FILTER (WHERE failed) / count(*) AS default_rate FROM n GROUP BY ALL
+"""
+
+
+def credit_default_by_group(spark: SparkSession, tables: str) -> DataFrame:
+    """Default rates per sex, education and marital status, by name. Codes are counted before they are looked up."""
+    groups = ["sex", "education", "marriage"]
+    counts = load(spark, tables, "credit_accounts").groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col(LABEL) == 1).alias("defaults"))
+    names = from_rows(spark, CODE_NAMES, "field string, code int, name string")
+    for g in groups:
+        named = names.filter(F.col("field") == g).select(F.col("code").alias(g), F.col("name").alias(f"{g}_name"))
+        counts = counts.join(named, g, "left")
+    return (counts.groupBy(*[F.coalesce(f"{g}_name", F.lit("unknown")).alias(g) for g in groups])
+            .agg(F.sum("accounts").alias("n_accounts"), F.sum("defaults").alias("n_defaults"))
+            .withColumn("default_rate", F.col("n_defaults") / F.col("n_accounts")))

@@ -35,7 +35,7 @@ def test_models_beat_majority(spark, tables):
     minority = test.agg(F.least(F.avg("label"), 1 - F.avg("label"))).first()[0]
     assert {r["model"] for r in rows} == {"logistic", "tree", "forest", "gbt"}
     for r in rows:
-        assert r["test_error"] <= minority + 0.02
+        assert r["test_error"] <= minority
 
 
 def test_tuning_outputs_cover_test_rows(spark, tables):

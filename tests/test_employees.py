@@ -44,7 +44,7 @@ def test_json_export_round_trips(spark, tables):
         d = json.loads(j)
         assert d["emp_id"] == k
         assert d["name"] == {"first": src[k]["first_name"], "last": src[k]["last_name"]}
-        assert d["extra"] == {a: b for a, b in src[k]["extra"].items() if b is not None} or d["extra"] == src[k]["extra"]
+        assert {a: b for a, b in d["extra"].items() if b is not None} == {a: b for a, b in src[k]["extra"].items() if b is not None}
 
 
 def test_name_normalization_reverses(spark, tables):
