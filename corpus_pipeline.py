@@ -22,10 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one whose id names the group."""
+    """One document of each group of near copies: the one with the smallest id, or without one if none has an id."""
     found = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    first = (found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id", "doc_id")
-             .agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = found.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first.text_key")
     keyed = docs.withColumn("text_key", text_key(F.col("text")))
     kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first["doc_id"]) & (keyed["text_key"] == first["text_key"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)

@@ -142,8 +142,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Each document's fingerprint and its group of near copies.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (tells apart texts with the
-    same id), ``fingerprint`` (long) and ``component_id``, the smallest id that can be
-    reached over links of at most ``max_bits`` differing bits, the document's own included.
+    same id), ``fingerprint`` (long), ``component_id``, the smallest id that can be
+    reached over links of at most ``max_bits`` differing bits, the document's own included, and
+    ``root``, the smallest fingerprint in the group. Only ``root`` tells groups apart for certain:
+    groups without ids share the null ``component_id``, and so do groups that use one id twice.
     Texts without words, null ones too, have fingerprint 0 and are linked like any other.
     Null ids never name a group unless all of its ids are null. Other columns are ignored.
 
@@ -156,5 +158,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rooted = nodes.join(group, nodes.fingerprint == group.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = rooted.join(least, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "root")
