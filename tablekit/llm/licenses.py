@@ -12,6 +12,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.license_names import titles
 from tablekit.llm.staging import bound, stored, text_key
 
 #: Spellings that licences use for one another; the second replaces the first.
@@ -50,11 +51,23 @@ def digest(plain: Column) -> Column:
     return bound(words, lambda w: F.when(w != "", F.sha2(w, 256)))
 
 
+def copies(license: str, text: str) -> list[str]:
+    """A licence's text as it stands, without its title, and under each title that copies bear."""
+    paragraphs = text.strip().split("\n\n")
+    while len(paragraphs) > 1 and len(paragraphs[0].split()) < 15 and not paragraphs[0].strip()[0].isdigit():
+        del paragraphs[0]
+    body = "\n\n".join(paragraphs)
+    heads = ["", *titles(license)]
+    if len(body) < 5000:  # the short ones follow a line of their holder's
+        heads += [f"{head}\n\nAll rights reserved." for head in heads]
+    return [text, *[f"{head}\n\n{body}" for head in heads]]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences and licence notices that come with this package: ``license, text``.
 
     Each file in ``license_texts`` is named by a licence's SPDX identifier and holds its text, or one
-    notice to a line if its name ends in ``.notices``.
+    notice to a line if its name ends in ``.notices``. A text comes once for each title that its copies bear.
     """
     rows = []
     for file in sorted(files("tablekit.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
@@ -62,7 +75,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         if name.endswith(".notices"):
             rows += [(name.removesuffix(".notices"), line) for line in text.splitlines() if line.strip()]
         else:
-            rows.append((name, text))
+            rows += [(name, copy) for copy in copies(name, text)]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -264,6 +264,16 @@ def test_licenses(spark, none):
     assert licenses.scan_licenses(none, known).count() == 0
 
 
+def test_complete_license_files_have_titles(spark):
+    known = licenses.known_licenses(spark)
+    text = {name: known.filter(F.col("license") == name).filter("length(text) > 500").first().text for name in ("MIT", "ISC")}
+    holder = "\n\nCopyright (c) 2020 Some One\n\n"
+    table = [(1, "MIT License" + holder + text["MIT"]), (2, "The MIT License (MIT)" + holder + text["MIT"]),
+             (3, "ISC License" + holder + text["ISC"]), (4, "ISC License" + holder + text["MIT"])]
+    found = licenses.scan_licenses(spark.createDataFrame(table, "doc_id long, text string"), known).collect()
+    assert {r.doc_id: r.whole_license for r in found} == {1: "MIT", 2: "MIT", 3: "ISC", 4: None}
+
+
 def test_resampling_leaves_out_what_the_target_lacks(spark):
     rng = random.Random(2)
     # Made-up insults mark a fifth of the texts.
