@@ -12,7 +12,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.license_names import titles
+from tablekit.llm.license_names import notices, titles
 from tablekit.llm.staging import bound, stored, text_key
 
 #: Spellings that licences use for one another; the second replaces the first.
@@ -27,8 +27,21 @@ SPELLINGS = (
     ("merchantibility", "merchantability"),
     ("whilst", "while"),
     ("organisation", "organization"),
+    ("share alike", "sharealike"),
+    ("no derivatives", "noderivatives"),
 )
 
+#: How a notice leads up to the licence's name; "licensed under" stands for all of these.
+LEAD = (r"^(?:(?:unless|except where) otherwise (?:noted|stated|specified) )?"
+        r"(?:(?:this|the|these|all|our) (?:\p{L}+ ){1,3}(?:is|are) )?"
+        r"(?:licensed|released|distributed|published|provided|shared|(?:made )?available) under "
+        r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
+#: What may follow the name: where to find the full text.
+TAIL = r" see (?:the )?(?:license|copying)(?: [\p{L}\p{N}]+){0,6}$"
+#: The holder's name and the numbers of the conditions in licences of the BSD kind.
+HOLDER = r"(neither the name of|provided by|in no event shall) .{1,200}?(?= (?:nor the names|as is|be liable))"
+NUMBER = r"\b[0-9] (?=redistributions|neither)"
+
 
 #: A line that names who holds the copyright: the word or sign, then a year, another sign or a blank to fill in.
 COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*+(?:copyright|\(c\)|©)(?=[^a-z\n]*(?:[0-9]|\(c\)|©|<|\[)).*$"
@@ -48,7 +61,14 @@ def digest(plain: Column) -> Column:
     words = F.trim(F.regexp_replace(plain, r"\s*\n\s*", " "))
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(old), F.lit(new))
-    return bound(words, lambda w: F.when(w != "", F.sha2(w, 256)))
+
+    def common(w: Column) -> Column:
+        notice = F.regexp_replace(F.regexp_replace(w, LEAD, "licensed under "), TAIL, "")
+        terms = F.regexp_replace(F.regexp_replace(w, HOLDER, "$1"), NUMBER, "")
+        return F.when((F.length(w) < 400) & w.contains(" under "), notice).when(
+            w.contains("redistributions of source code"), terms).otherwise(w)
+
+    return bound(bound(words, common), lambda w: F.when(w != "", F.sha2(w, 256)))
 
 
 def copies(license: str, text: str) -> list[str]:
@@ -57,10 +77,13 @@ def copies(license: str, text: str) -> list[str]:
     while len(paragraphs) > 1 and len(paragraphs[0].split()) < 15 and not paragraphs[0].strip()[0].isdigit():
         del paragraphs[0]
     body = "\n\n".join(paragraphs)
+    terms, end, _ = body.partition("END OF TERMS AND CONDITIONS")
+    bodies = [body, terms, terms + end] if end else [body]  # advice on how to use the licence may follow the terms
     heads = ["", *titles(license)]
     if len(body) < 5000:  # the short ones follow a line of their holder's
         heads += [f"{head}\n\nAll rights reserved." for head in heads]
-    return [text, *[f"{head}\n\n{body}" for head in heads]]
+    return [text, *[f"{head}\n\n{part}" for head in heads for part in bodies],
+            *[text[:text.index(end)] + tail for tail in ("", end) if end]]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -68,8 +91,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
     Each file in ``license_texts`` is named by a licence's SPDX identifier and holds its text, or one
     notice to a line if its name ends in ``.notices``. A text comes once for each title that its copies bear.
+    Short notices are made from the names of the licences.
     """
-    rows = []
+    rows = notices()
     for file in sorted(files("tablekit.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
         name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         if name.endswith(".notices"):

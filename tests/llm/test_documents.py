@@ -274,6 +274,34 @@ def test_complete_license_files_have_titles(spark):
     assert {r.doc_id: r.whole_license for r in found} == {1: "MIT", 2: "MIT", 3: "ISC", 4: None}
 
 
+def test_common_licenses_and_their_notices(spark):
+    known = licenses.known_licenses(spark)
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    want, table = {}, []
+
+    def add(license, text):
+        want[len(table)] = license
+        table.append((len(table), text))
+
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause",
+                 "Unlicense", "Zlib", "0BSD"):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as f:
+            add(name, f.read())
+    add("Apache-2.0", table[0][1].split("   APPENDIX")[0])
+    add("Apache-2.0", table[0][1].replace("[yyyy] [name of copyright owner]", "2020 Some One"))
+    add("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + table[8][1].replace(
+        "the copyright holder nor", "Some One nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))
+    for license, notice in [
+            ("MIT", "This work is licensed under the MIT License."), ("CC-BY-NC-4.0", "Released under CC BY-NC 4.0."),
+            ("MIT", "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details"),
+            ("CC-BY-SA-3.0", "The text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+            ("GPL-2.0", "Distributed under the terms of the GNU General Public License v2 or later."), ("MPL-2.0", "License: MPL 2.0"),
+            ("LGPL-2.1", "// SPDX-License-Identifier: LGPL-2.1-or-later"), (None, "This work is not licensed under the MIT License.")]:
+        add(license, notice)
+    found = licenses.scan_licenses(spark.createDataFrame(table, "doc_id long, text string"), known).collect()
+    assert {r.doc_id: r.whole_license for r in found} == want
+
+
 def test_resampling_leaves_out_what_the_target_lacks(spark):
     rng = random.Random(2)
     # Made-up insults mark a fifth of the texts.
