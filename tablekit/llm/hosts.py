@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -85,38 +88,44 @@ def _beta_prior(hosts: DataFrame, rules: list[str]) -> dict[str, tuple[float, fl
     return prior
 
 
-def host_verdicts(docs: DataFrame, host: str, failures: dict[str, Column], max_rate: float = 0.8) -> DataFrame:
+def host_verdicts(docs: DataFrame, host: str, failures: dict[str, Column], min_share: float = 0.5) -> DataFrame:
     """Failure rates of the hosts in ``docs`` and whether each host is rejected.
 
     Returns one row per ``host``, the null host included: ``n_docs``, ``<rule>_rate`` for each
-    rule and ``host_failed``. A rate is the host's share of failing documents, shrunk
-    towards the other hosts' by a beta prior fitted to all of them, so a host with few
-    documents needs more than its own bad luck to fail. A host fails if a shrunk rate
-    exceeds ``max_rate``.
+    rule, ``any_rate`` for documents that break at least one, and ``host_failed``. A rate is the host's
+    share of failing documents, shrunk towards the other hosts' by a beta prior fitted to all of them.
+
+    A host fails if its documents break rules clearly more often than usual, the usual rate being
+    the mean of all hosts. Its shrunk rate must lie above that by three standard deviations, so a host
+    with few documents needs more than its own bad luck to fail; and the share of its documents
+    that break no rule must be less than ``min_share`` of the usual one, so a large host
+    doesn't fail for a small difference.
     """
+    broken = {**failures, "any": reduce(or_, failures.values(), F.lit(False))}
     counted = stored(docs.groupBy(F.col(host).alias("host")).agg(
-        F.count("*").alias("n_docs"), *[F.sum(fails.cast("long")).alias(r) for r, fails in failures.items()]), "hosts")
-    prior = _beta_prior(counted, list(failures))
+        F.count("*").alias("n_docs"), *[F.sum(fails.cast("long")).alias(r) for r, fails in broken.items()]), "hosts")
+    prior = _beta_prior(counted, list(broken))
     rates = {r: (F.col(r) + a) / (F.col("n_docs") + a + b) for r, (a, b) in prior.items()}
-    failed = F.greatest(*rates.values(), F.lit(0.0)) > max_rate
+    a, b = prior["any"]
+    usual, rate = a / (a + b), rates["any"]
+    deviation = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + a + b + 1))
+    failed = (rate - 3 * deviation > usual) & (1 - F.col("any") / F.col("n_docs") < min_share * (1 - usual))
     return counted.select("host", "n_docs", *[x.alias(f"{r}_rate") for r, x in rates.items()],
                           failed.alias("host_failed"))
 
 
 def judge(docs: DataFrame, host: str = "source", stats: str = "stats", min_words: int = 50, max_repeated: int = 50,
-          max_rate: float = 0.8) -> DataFrame:
+          min_share: float = 0.5) -> DataFrame:
     """Add ``verdict`` to documents that carry their ``text_stats`` in the column ``stats``.
 
     ``verdict`` is a struct of ``base_failed`` (the document breaks a rule), ``host_failed``
-    (its host does, see ``host_verdicts``) and ``kept`` (neither). A null host counts as one
+    (its host does so far more often than others, see ``host_verdicts``) and ``kept`` (neither). A null host counts as one
     host. An input column named ``verdict`` is replaced; all others stay, whatever
     their names. ``docs`` is read twice, so pass a stored table: its statistics are costly.
     """
     rules = rule_failures(stats, min_words, max_repeated)
-    hosts = host_verdicts(docs, host, rules, max_rate)
-    failed = F.lit(False)
-    for fails in rules.values():
-        failed = failed | fails
+    hosts = host_verdicts(docs, host, rules, min_share)
+    failed = reduce(or_, rules.values(), F.lit(False))
     packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(host).alias("at_host"), failed.alias("base_failed"))
     joined = packed.join(hosts.select("host", "host_failed"), F.col("at_host").eqNullSafe(F.col("host")), "left")
     verdict = F.struct("base_failed", "host_failed", (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"))

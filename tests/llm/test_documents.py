@@ -142,6 +142,21 @@ def test_bad_hosts_fail_and_small_ones_get_the_benefit_of_the_doubt(spark):
     assert hosts.judge(docs.limit(0), "host", "stats").count() == 0
 
 
+def test_a_few_junk_hosts_among_thousands_fail(spark):
+    # Made-up figures: 5 hosts of 50 documents with 48 bad ones, one with 45 % short and 45 % repetitive ones, one slightly worse.
+    def figures(host, i):
+        if host < 5:
+            return host, i < 48, False
+        return (host, i < 23, 23 <= i < 45) if host == 5 else (host, i < 5, False)
+
+    table = spark.range(3000 * 50).select((F.col("id") / 50).cast("int").alias("host"), (F.col("id") % 50).alias("i"))
+    usual = table.filter("host > 6").select("host", (F.col("i") < 2 + F.col("host") % 2).alias("short"), F.lit(False).alias("again"))
+    docs = usual.union(spark.createDataFrame([figures(h, i) for h in range(7) for i in range(50)],
+                                             "host int, short boolean, again boolean"))
+    found = hosts.host_verdicts(docs, "host", {"short": F.col("short"), "repetitive": F.col("again")})
+    assert sorted(r.host for r in found.filter("host_failed").collect()) == [0, 1, 2, 3, 4, 5]
+
+
 def test_source_mix(spark, rows, docs, none):
     quality = spark.createDataFrame([(8, 4.0), (9, None)], "doc_id long, weight double")
     mixed = lambda d: mixing.mix(mixing.sized(d, quality), mixing.weights_by_rank(1, 2, 3), 3)
