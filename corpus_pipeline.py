@@ -50,9 +50,10 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How often each document is taken when the sources are mixed at weights 1, 2, 3, 1, ..."""
-    sized = mixing.sized(docs, mixing.quality_weights(load(spark, folder, "labels")))
-    return mixing.mix(sized, mixing.weights_by_rank(1, 2, 3), max_epochs=3).drop("key")
+    """All documents, with how often each is taken when the sources are mixed at weights 1, 2, 3, 1, ..."""
+    sized = mixing.sized(docs, mixing.quality_weights(load(spark, folder, "labels")), keep=("text", "lang", "n_chars"))
+    mixed = mixing.mix(sized, mixing.weights_by_rank(1, 2, 3), max_epochs=3)
+    return mixed.select(*docs.columns, "size", "source_size", "target", "times", "taken")
 
 
 STAGES = [

@@ -116,10 +116,13 @@ def quality_weights(labels: DataFrame) -> DataFrame:
 
 
 def sized(docs: DataFrame, quality: DataFrame, doc_id: str = "doc_id", source: str = "source",
-          text: str = "text") -> DataFrame:
-    """The stored input of ``mix`` for documents: ``doc_id, source, size, key``; ``quality`` has a ``weight`` per doc_id."""
+          text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The stored input of ``mix`` for documents: ``doc_id, source, size, key`` and the columns to ``keep``.
+
+    ``quality`` has a ``weight`` per doc_id.
+    """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-                       text_key(F.col(text)).alias("text_key"))
+                       text_key(F.col(text)).alias("text_key"), *keep)
     rated = slim.join(quality, "doc_id", "left")
     return stored(rated.select("doc_id", "source", "size", sampling_key(
-        F.col("weight"), F.col("doc_id"), F.col("text_key")).alias("key")), "sizes")
+        F.col("weight"), F.col("doc_id"), F.col("text_key")).alias("key"), *keep), "sizes")

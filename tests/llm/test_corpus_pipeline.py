@@ -20,3 +20,14 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in table], SCHEMA)
     kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted((t, i or 0) for i, t in zip(ids, texts))
+
+
+def test_the_mix_keeps_the_documents_columns(spark, tmp_path):
+    # Made-up documents; two are equal in id and text.
+    table = [(i, f"text {i} " * (i + 1), "en", f"s{i % 2}", i) for i in range(8)] + [(None, "same", "de", "s0", 4)] * 2
+    docs = spark.createDataFrame(table, SCHEMA)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mixed_documents(spark, docs, str(tmp_path))
+    order = lambda rows: sorted(map(tuple, rows), key=str)
+    assert order(mixed.select(*docs.columns).collect()) == order(table)
+    assert mixed.filter("times is null or taken != times * size").count() == 0
