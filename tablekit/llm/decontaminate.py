@@ -83,11 +83,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_
     has too; an item with fewer words counts as one shorter window. Returns one row per row
     of ``docs``: ``doc_id, text_key`` (tells apart texts with the same id), ``n_words, n_hit`` and
     ``items``, the ids, as sorted strings, of the items with a window in the document. Null and
-    empty texts have no words and no hits; items without words or id are ignored. Other
-    columns are ignored.
+    empty texts have no words and no hits; items without words are ignored. Items without id
+    count for ``n_hit`` but can't be listed in ``items``. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), benchmark_words(F.col(item_text)).alias("words"))
-    items = stored(items.filter("item is not null and size(words) > 0").distinct(), "benchmark-words")
+    items = stored(items.filter("size(words) > 0").distinct(), "benchmark-words")
     short = [r[0] for r in items.filter(F.size("words") < window).select(F.size("words")).distinct().collect()]
     #: The spans to guarantee: full windows, and the shortest of the short items if there are any.
     spans = [window] + ([min(short)] if short else [])

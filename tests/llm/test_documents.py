@@ -234,14 +234,14 @@ def test_benchmark_hits(spark, rows, docs, none, short):
     for i, t in items:
         w = cut(t)
         n = min(13, len(w))
-        for k in range(len(w) - n + 1 if n and i is not None else 0):
-            windows.setdefault(tuple(w[k:k + n]), set()).add(str(i))
+        for k in range(len(w) - n + 1 if n else 0):
+            windows.setdefault(tuple(w[k:k + n]), set()).update([] if i is None else [str(i)])
     want = []
     for r in rows:
         w, hit, found = cut(r[1]), set(), set()
         for n in {len(x) for x in windows}:
             for k in range(len(w) - n + 1):
-                if ids := windows.get(tuple(w[k:k + n])):
+                if (ids := windows.get(tuple(w[k:k + n]))) is not None:
                     hit |= set(range(k, k + n))
                     found |= ids
         want.append((r[0], len(w), len(hit), sorted(found)))
