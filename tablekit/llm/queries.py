@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import (decontaminate, hosts, importance, licenses, mixing, secrets, simhash, substrings,
+from tablekit.llm import (decontaminate, hosts, importance, licenses, mixing, pieces, secrets, simhash, substrings,
                           token_counts)
 from tablekit.llm.staging import stored
 from tablekit.sources.tables import load
@@ -53,6 +53,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text that they give back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = load(spark, folder, "documents").select("doc_id", pieces.piece_ids(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(pieces.piece_text(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A sample of the documents that resembles those labelled good, as large as the labels say that these are."""
     examples, share = importance.clean_examples(load(spark, folder, "labels"), most=20_000)
