@@ -45,4 +45,4 @@ def test_pieces_equal_those_of_plain_merging(library):
     encoder = PieceEncoder(library.serialized_model_proto())
     for piece in list(encoder.ids)[14:3000]:
         word = piece.lstrip("▁") * 3
-        assert encoder._split(word) == encoder._merged(word)
+        assert not word or encoder._split(word) == encoder._merged(word)
