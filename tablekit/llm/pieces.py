@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -9,14 +10,17 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: How the vocabulary writes a space.
 SPACE_MARK = "▁"
 #: Ways to cut a text, finest first. Each cuts only between certain neighbouring characters.
-CUTS = [regex.compile(cut.replace("_", SPACE_MARK)) for cut in (r"_*\p{L}+|_*[^\p{L}_]+|_+", r"_*[^_]+|_+", r"(?s:.+)")]
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+CUTS = [re.compile(cut) for cut in (
+    rf"{SPACE_MARK}*[{LATIN}]+|{SPACE_MARK}*[^{LATIN}{SPACE_MARK}]+|{SPACE_MARK}+",
+    rf"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+",
+    r"(?s:.+)")]
 #: Most words, and most pairs of pieces, that a Python worker remembers.
 REMEMBERED = 1 << 19
 
@@ -55,13 +59,13 @@ class PieceEncoder(dict):
         self.words = next(cut for cut in CUTS if all(len(cut.findall(piece)) == 1 for piece in self.ids))
         self.apart: dict[tuple[str, str], bool] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, without begin and end."""
-        return list(chain.from_iterable(map(self.__getitem__, self.words.findall(self.model.normalize(text)))))
+        words = self.words.findall(self.model.normalize(text))
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
 
-    def __missing__(self, word: str) -> list[int]:
-        whole = self.ids.get(word) if word in self.longest else None
-        found = self._to_ids(self._split(word)) if whole is None else [whole]
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = (self.ids[word],) if word in self.longest else tuple(self._to_ids(self._split(word)))
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -147,12 +151,11 @@ def piece_ids(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_one = encoder(model).encode
+        encode_one, none = encoder(model).encode, np.empty(0, np.int32)
         for texts in batches:
-            ids = [encode_one(t) if t else [] for t in texts.to_pylist()]
+            ids = [encode_one(t.as_py()) if t.is_valid else none for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([none, *ids])))
 
     return encode(text)
 
@@ -164,8 +167,10 @@ def piece_text(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_one = encoder(model).model.decode
+        import sentencepiece
+
+        decode_one = sentencepiece.SentencePieceProcessor(model_proto=model).decode
         for lists in batches:
-            yield pa.array([decode_one(i) if i else "" for i in lists.to_pylist()], pa.string())
+            yield pa.array([decode_one(i.values.to_numpy().tolist()) if i.is_valid and len(i) else "" for i in lists], pa.string())
 
     return decode(ids)
