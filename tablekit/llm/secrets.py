@@ -15,6 +15,7 @@ from re import _parser as parser
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -225,15 +226,22 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with the value of each span replaced by ``mark``; overlapping values get one mark."""
-    at = F.array_sort(F.transform(spans, lambda s: F.struct(s.value_start.alias("a"), s.value_end.alias("b"))))
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("upto"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, (so_far.upto + 1).cast("int"), (span.a - so_far.upto).cast("int"))
-        added = F.when(span.a >= so_far.upto, F.concat(so_far.done, gap, F.lit(mark))).otherwise(so_far.done)
-        return F.struct(added.alias("done"), F.greatest(so_far.upto, span.b).alias("upto"))
-
-    cut = F.aggregate(at, begin, step, lambda x: F.concat(x.done, F.substring(text, (x.upto + 1).cast("int"),
-                                                                             F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    """``text`` with the value of each span replaced by ``mark``; overlapping values get one mark.
+
+    The time grows with the text's length and its number of spans, not with their product.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array([_masked(t.as_py(), v.as_py(), mark) if v.is_valid and len(v) else t.as_py()
+                         for t, v in zip(texts, values)], pa.string())
+
+    return cut(text, F.transform(spans, lambda s: F.struct(s.value_start.alias("start"), s.value_end.alias("end"))))
+
+
+def _masked(text: str, values: list[dict], mark: str) -> str:
+    parts, done = [], 0
+    for start, end in sorted((v["start"], v["end"]) for v in values):
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
