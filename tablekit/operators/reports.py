@@ -23,7 +23,8 @@ _KIND = "(?:federal" + WS_CLASS + "+tax|state" + WS_CLASS + "+tax|insurance" + W
 _NUM = "-?[0-9]+(?:\\.[0-9]*)?(?:[eE][+-]?[0-9]+)?"
 _UNIT = "(?:percent|dollars)"
 _DED = f"{_KIND}{_W}{_NUM}{_W}{_UNIT}"
-RULE_PATTERN = f"^{_W}biweekly{_W}\\{{{_W}(?:{_DED}(?:{_W},{_W}{_DED})*)?{_W}\\}}{_W}\\z"
+# The deductions are matched possessively ("*+"): without a way back, Java needs no stack for each of them.
+RULE_PATTERN = f"^{_W}biweekly{_W}\\{{{_W}(?:{_DED}(?:{_W},{_W}{_DED})*+)?{_W}\\}}{_W}\\z"
 DEDUCTION_PATTERN = f"({_KIND}){_W}({_NUM}){_W}({_UNIT})"
 
 
