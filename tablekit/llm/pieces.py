@@ -21,8 +21,8 @@ CUTS = [re.compile(cut) for cut in (
     rf"{SPACE_MARK}*[{LATIN}]+|{SPACE_MARK}*[^{LATIN}{SPACE_MARK}]+|{SPACE_MARK}+",
     rf"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+",
     r"(?s:.+)")]
-#: Most words, and most pairs of pieces, that a Python worker remembers.
-REMEMBERED = 1 << 19
+#: Most words and most pairs of pieces that a Python worker remembers.
+REMEMBERED, PAIRS = 1 << 19, 1 << 17
 
 
 class PieceEncoder(dict):
@@ -118,7 +118,7 @@ class PieceEncoder(dict):
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether ``left`` and ``right``, merged anew from their characters, come out as the same two pieces."""
-        if len(self.apart) >= REMEMBERED:
+        if len(self.apart) >= PAIRS:
             self.apart.clear()
         found = self.apart[left, right] = self._merged(left + right) == [left, right]
         return found
