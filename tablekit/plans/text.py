@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import RegexTokenizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import WS_RUN, split_nonempty
 from tablekit.operators.aggregates import ordered_concat
+from tablekit.operators.embeddings import mean_vectors, word_vectors
 from tablekit.operators.reports import format_report, payroll_totals, read_payroll_records
-from tablekit.operators.sequences import (DECODED_EXPANSION, TARGET_PARTITION_BYTES, adjacent_pairs,
-                                          auto_block_size, input_bytes, with_index)
+from tablekit.operators.sequences import adjacent_pairs, auto_block_size, with_index
 from tablekit.operators.text import (extract_properties, extract_records, line_counts, remove_blank_lines,
                                      word_count, write_lines)
 from tablekit.operators.relational import where_text
@@ -263,11 +262,8 @@ def line_word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Three-dimensional word vectors learned from the prose lines (every word kept);
     each line is the mean of its words' vectors, zeros for a line without words."""
     lines = distinct_lines(spark, tables).filter(F.col("path").startswith("corpus/"))
-    toks = lines.withColumn("tokens", split_nonempty(F.lower(F.col("line")), WS_RUN))
-    # Each partition learns vectors of its own, which are averaged; so there is only one as long as a task can take all lines.
-    parts = input_bytes(lines) * DECODED_EXPANSION // TARGET_PARTITION_BYTES + 1
-    model = Word2Vec(vectorSize=3, minCount=0, inputCol="tokens", outputCol="_vec", seed=1, numPartitions=parts).fit(toks)
-    return model.transform(toks).select("path", "line_no", vector_to_array("_vec").alias("vector"))
+    words = lines.select("path", "line_no", split_nonempty(F.lower(F.col("line")), WS_RUN).alias("tokens"))
+    return mean_vectors(words, ["path", "line_no"], word_vectors(words, 3), 3)
 
 
 _PAY_WS = "[ \\t\\n\\x0B\\f\\r]"
