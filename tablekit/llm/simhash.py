@@ -130,7 +130,9 @@ def near_links(values: DataFrame, max_bits: int = 3, crowd: int = 1000) -> DataF
             chain = chain & (F.bit_count(F.shiftrightunsigned(_turned(apart, bounds[s]), BITS - bits))
                              <= n * max_bits // parts)
         within = within | ((F.col("start") == s) & chain)
-    links = home.join(visit, ["start", "key"]).filter((F.col("a") < F.col("b")) & within).select("a", "b").distinct()
+    # Both sides have many rows for each value, which Spark's size estimates leave out: it would broadcast one of them.
+    pairs = home.join(visit.hint("merge"), ["start", "key"])
+    links = pairs.filter((F.col("a") < F.col("b")) & within).select("a", "b").distinct()
     if many:
         members = (visit.join(crowded, ["start", "key"], "left_semi").select(F.col("b").alias("value")).distinct())
         links = links.union(_dense_links(members, max_bits))

@@ -105,6 +105,12 @@ def test_links_connect_all_near_values(spark, crowd):
     assert groups(len(values), [(place[a], place[b]) for a, b in links]) == want
 
 
+def test_candidate_pairs_are_not_joined_by_broadcast(spark):
+    values = spark.range(1000).select(F.xxhash64("id").alias("value"))
+    plan = simhash.near_links(values)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("length", [5, 35])
 def test_repeated_passages(rows, docs, none, length):
     texts = [(r[1] or "").encode().split() for r in rows]
