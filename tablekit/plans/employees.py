@@ -319,7 +319,8 @@ def staged_net_pay(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Reference SQL for the rule-based pay jobs: the same grammar written for RE2.
-_RULE_RE = RULE_PATTERN[1:-2]
+# The SQL engine matches without backtracking and has no possessive form; the same rules match.
+_RULE_RE = RULE_PATTERN[1:-2].replace("*+", "*")
 _DED_RE = DEDUCTION_PATTERN
 _DEDUCTIONS_CTE = f"""
 v AS (SELECT emp_id, salary, state, pay_rule FROM employees WHERE coalesce(regexp_full_match(pay_rule, '{_RULE_RE}'), false)),
