word_count_nonword: match separators by table lookup, strip them once

Symptom: word_count_nonword spent nearly all its time splitting lines, and a line ending in 20,000 commas crashed the session when split at commas with white space.
Evidence: the split stage took 26 s of JVM CPU for 458,467 lines. [^A-Za-z0-9_]+ is slow to match, the removal of trailing separators ran twice a line, and its nested repetition tried long runs of separators again and again.
Fix: non-word runs are written \W+, the same set of characters; java_split removes trailing separators once, with a possessive repetition.
Effect: at 1 GB of input CPU 866 -> 251 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 66 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4708 -> 668 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 106 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 836 -> 207 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
 WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 WS_RUN = WS_CLASS + "+"
-# Separators of the non-word preset: anything but ASCII letters, digits and underscore.
-NONWORD_RUN = "[^A-Za-z0-9_]+"
+# Separators of the non-word preset: anything but ASCII letters, digits and underscore. Java's \W
+# is exactly that set and is matched by a table lookup, several times faster than [^A-Za-z0-9_].
+NONWORD_RUN = "\\W+"
 # Separators of the punctuation preset: each single space, bracket, parenthesis, comma or period.
 PUNCT_CHAR = "[ \\[\\]\\(\\),\\.]"
 
@@ -19,11 +20,11 @@ def java_split(col: Column, sep: str) -> Column:
 
     Trailing empty tokens are dropped, a leading separator yields a leading empty token,
     an empty string yields one empty token, and a string of separators only yields none.
+    The possessive ``++`` keeps long runs of separators from being tried in every division.
     """
-    stripped = F.regexp_replace(col, f"(?:{sep})+\\z", "")
-    return (F.when(col == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, sep, -1)))
+    trailing = f"(?:{sep})++\\z"
+    return (F.when(col.rlike(f"^{trailing}"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(col, trailing, ""), sep, -1)))
 
 
 def split_nonempty(col: Column, sep: str) -> Column:

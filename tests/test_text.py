@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tablekit.operators.text import tokens
 from tablekit.plans import text as T
 from tests.oracle import assert_same
 
@@ -31,3 +33,9 @@ def test_text_query_matches_sql(spark, tables, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_text_query_on_odd_rows(spark, odd_tables, query, sql):
     assert_same(query(spark, odd_tables), odd_tables, sql)
+
+
+def test_words_are_runs_of_ascii_letters_digits_and_underscores(spark):
+    lines = [("Été_1, x2!",), ("\u212a\u0661 \U0001f600",), ("?!",), ("",), (None,)]
+    found = spark.createDataFrame(lines, "line string").select(tokens(F.col("line"), "nonword")).collect()
+    assert [r[0] for r in found] == [["", "t", "_1", "x2"], ["k"], [], [""], None]
