profile_typed_fields: parse each profile document once

Symptom: profile_typed_fields took about 0.4 ms of CPU a row, far more than parsing its short documents needs.
Evidence: one stage used 45 s of JVM CPU for 110,000 rows. Values and errors each refer to the parsed document several times, and the lambda that dropped empty errors kept Spark from generating code, so the parser ran anew for every reference.
Fix: the parsed document and the kinds of its fields are columns of their own before the results use them; errors are joined arrays instead of a filtered one; a decimal's scale is tested by its type's ending instead of a pattern.
Effect: at 1 GB of input CPU 782 -> 146 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 65 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4236 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 324 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 823 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 78 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.digits import ASCII_EQUIVALENTS, NON_ASCII_DIGITS, parse_int32
 from tablekit.operators.clean import clean_contacts, errors_array, validate_chain
-from tablekit.operators.columns import (normalize_strings, object_fields, parse_object, reshape_maps, to_json_records,
-                                        trim_ws, type_profile, typed_fields)
+from tablekit.operators.columns import (field_kind, normalize_strings, object_fields, parse_object, reshape_maps,
+                                        to_json_records, trim_ws, type_profile, typed_fields)
 from tablekit.operators.relational import project_records, record_test
 from tablekit.operators.reports import (DEDUCTION_PATTERN, RULE_PATTERN, extract_deductions, lookup_or_default,
                                         lookup_strict, payroll, rule_is_valid, staged_payroll,
@@ -192,7 +192,12 @@ PROFILE_SPECS = [("level", "int32"), ("rating", "number"), ("desk", "string")]
 def profile_typed_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Typed level, rating and desk from profile JSON, with every missing or mistyped field."""
     emp = _emp(spark, tables)
-    values, errs = typed_fields(F.col("profile_json"), PROFILE_SPECS)
+    doc, parsed = F.col("profile_json"), F.col("_parsed")
+    kinds = {field: F.col(f"_{field}_kind") for field, _ in PROFILE_SPECS}
+    # Columns of their own, so that each document is parsed once however often the results refer to it.
+    emp = emp.select("emp_id", doc, parse_object(doc).alias("_parsed"))
+    emp = emp.withColumns({f"_{field}_kind": field_kind(doc, parsed, field) for field in kinds})
+    values, errs = typed_fields(doc, PROFILE_SPECS, parsed, kinds)
     return emp.select("emp_id", *values, errs.alias("errors"))
 
 

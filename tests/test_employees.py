@@ -83,6 +83,22 @@ def test_json_number_kinds(spark):
     assert got[5] == ["level missing", "rating missing", "desk missing"]
 
 
+def test_profile_documents_are_parsed_once(spark, tmp_path):
+    # made-up profile documents for the test: repeated employees, no document, no text, odd and broken ones
+    docs = [(1, '{"level": 3, "rating": 3.0, "desk": "A"}'), (1, '{"level": 3, "rating": 3.0, "desk": "A"}'), (2, None),
+            (3, ""), (None, ' {"desk": null, "rating": "4", "level": 3.0} '), (4, '{"level": 1} {}'), (5, "{}"), (6, "[{}]"),
+            (7, '{"level": 3000000000, "rating": 12345678901234567890, "desk": ""}')]
+    spark.createDataFrame(docs, "emp_id long, profile_json string").write.parquet(str(tmp_path / "employees.parquet"))
+    found = E.profile_typed_fields(spark, str(tmp_path))
+    good, bad = (1, 3, 3.0, "A", []), (None, None, None, ["malformed"])
+    want = [good, good, (2, *bad), (3, *bad), (None, None, None, None, ["level wrong type", "rating wrong type", "desk missing"]),
+            (4, *bad), (5, None, None, None, ["level missing", "rating missing", "desk missing"]), (6, *bad),
+            (7, None, 12345678901234567890.0, "", ["level wrong type"])]
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, want))
+    top = found._jdf.queryExecution().executedPlan().toString().split("\n")[0]
+    assert "parseJson" not in top and "get_json_object" not in top
+
+
 def test_rule_net_pay_example(spark):
     # made-up employee for the test: rule 20%, 3%, $250, 15% on a salary of 52,000
     df = spark.createDataFrame(
