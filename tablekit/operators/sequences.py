kv_value_history: divide only large keys into blocks

Symptom: kv_value_history wrote 127 MB of shuffle for 0.03 GB of commands.
Evidence: to keep a busy key parallel, its commands are divided into blocks whose first rows go into a summary. Half of the keys have three writes or fewer, so 1,075,292 of 1,227,557 writes were a block of their own, and the summary was shuffled three times beside the table.
Fix: Spark's frequent-items search finds the keys that may hold over a tenth of an average task's rows; only these are divided and summarized. The successor's value no longer travels as a second copy of seq. Nothing is broadcast by request.
Effect: at 1 GB of input CPU 1007 -> 1018 s, shuffle 1.42 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 64 -> 70 s, peak JVM execution memory of a task 235 -> 170 MB; at 6 GB of input CPU 5514 -> 5397 s, shuffle 8.51 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 206 -> 167 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1142 -> 1044 s, shuffle 1.42 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 77 -> 73 s, peak JVM execution memory of a task 235 -> 170 MB.

@@ -154,22 +154,43 @@ def last_before(df: DataFrame, keys: Sequence, order_col: str, value: Column, na
             .drop("_tk_v", "_tk_blk", "_tk_in", "_tk_carry"))
 
 
+def large_key(df: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` may hold over a tenth of the rows of an average task.
+
+    No such key is missed; a few smaller ones may be included, and so are rows without a key. Each
+    task keeps a bounded list of candidates, and only these lists are sent.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, max(1e-4, 1 / (10 * tasks)))
+    found = df.select(key).filter(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+    return F.col(key).isNull() | F.col(key).isin(list(found or []))
+
+
 def adjacent_pairs(df: DataFrame, keys: Sequence, order_col: str, value: Column, name: str,
-                   block_size: int | None = None) -> DataFrame:
+                   block_size: int | None = None, split: Column | None = None) -> DataFrame:
     """Each row with ``value`` of its successor in ``order_col`` within ``keys``; the last row
-    of a key gets null. Blocked like ``last_before`` so one large key stays parallel."""
+    of a key gets null. Blocked like ``last_before`` so one large key stays parallel.
+
+    With many small keys nearly every row is a block of its own, and the summary of the blocks is as
+    large as the table. ``split`` (see ``large_key``) then tells which keys to divide into blocks;
+    the rows of any other key stay in one block and out of the summary.
+    """
     keys = _cols(keys)
     block_size = block_size or auto_block_size(df, order_col)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    d = df.withColumn("_tk_v", F.struct(value.alias("next"))).withColumn("_tk_blk", blk)
+    if split is not None:
+        blk = F.when(split | blk.isNull(), blk).otherwise(F.lit(0).cast("long"))
+    d = df.withColumn("_tk_blk", blk)
     inner = Window.partitionBy(*keys, "_tk_blk").orderBy(order_col)
-    d = d.withColumn("_tk_in", F.lead("_tk_v").over(inner))
-    summary = d.groupBy(*keys, "_tk_blk").agg(F.min_by("_tk_v", F.col(order_col)).alias("_tk_first"))
+    blocks = d if split is None else d.filter(split)
+    summary = blocks.groupBy(*keys, "_tk_blk").agg(F.min_by(value, F.col(order_col)).alias("_tk_first"))
     summary = summary.withColumn(
         "_tk_carry", F.lead("_tk_first").over(Window.partitionBy(*keys).orderBy("_tk_blk"))).drop("_tk_first")
+    # A successor's value may be null, so whether there is one in the block is told apart.
+    d = d.withColumns({"_tk_in": F.lead(value).over(inner), "_tk_more": F.lead(F.lit(True)).over(inner)})
     return (d.join(summary, keys + ["_tk_blk"], "left")
-            .withColumn(name, F.coalesce("_tk_in", "_tk_carry").getField("next"))
-            .drop("_tk_v", "_tk_blk", "_tk_in", "_tk_carry"))
+            .withColumn(name, F.when(F.col("_tk_more"), F.col("_tk_in")).otherwise(F.col("_tk_carry")))
+            .drop("_tk_blk", "_tk_in", "_tk_more", "_tk_carry"))
 
 
 def later_min(df: DataFrame, order_col: str, value: str, name: str, block_size: int | None = None) -> DataFrame:

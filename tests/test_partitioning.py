@@ -63,3 +63,37 @@ def test_blocked_scans_match_plain_windows(spark):
     got = later_min(df, "seq", "t", "m", block_size=64)
     want = df.withColumn("m", F.min("t").over(Window.orderBy("seq").rowsBetween(1, Window.unboundedFollowing)))
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_only_large_keys_are_divided_into_blocks(spark):
+    from pyspark.sql import functions as F
+    from tablekit.operators.sequences import adjacent_pairs, large_key
+    # made-up keyed events for the test: one large key, many small ones, some rows without key or order
+    df = spark.range(0, 6000).selectExpr("case when id % 500 = 1 then null when id % 4 = 0 then -1 else id * 7919 % 1500 end as key",
+                                         "case when id % 97 > 0 then id end as seq", "id as v").filter("seq is not null or v % 2 = 0")
+    large = large_key(df, "key")
+    assert df.filter("key = -1").filter(~large).count() == 0
+    assert df.filter(large).select("key").distinct().count() <= 100
+    got = adjacent_pairs(df.filter("seq is not null"), ["key"], "seq", F.col("v"), "nxt", 64, large)
+    want = adjacent_pairs(df.filter("seq is not null"), ["key"], "seq", F.col("v"), "nxt", 64)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    unordered = adjacent_pairs(df, ["key"], "seq", F.col("seq"), "nxt", 64, large).filter("seq is null")
+    assert unordered.count() > 0 and unordered.filter("nxt is not null").count() == 0
+    nothing = df.limit(0)
+    assert adjacent_pairs(nothing, ["key"], "seq", F.col("v"), "nxt", 64, large_key(nothing, "key")).count() == 0
+
+
+def test_value_history_summarizes_large_keys_only(spark, tmp_path):
+    from tablekit.plans import kv
+    # made-up command log for the test: one busy key among many that are written twice, with repeated rows
+    log = spark.range(1, 4001).selectExpr("id as seq", "'a' as client", "concat(if(id = 4000, 'd ', 'c '), "
+                                          "if(id % 4 = 0, 9999, id % 1500), if(id = 4000, '', ' v')) as line", "current_timestamp() as recv_ts")
+    log.union(log.filter("seq < 100")).write.parquet(str(tmp_path / "kv_commands.parquet"))
+    found = kv.kv_value_history(spark, str(tmp_path))
+    rows = found.collect()
+    assert len(rows) == 3999
+    busy = sorted((r["from_seq"], r["to_seq"]) for r in rows if r["key"] == 9999)
+    assert busy == [(i, i + 4) for i in range(4, 4000, 4)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    summary = plan[plan.index("Aggregate"):]
+    assert "9999" in summary
